@@ -1,18 +1,23 @@
 """Rule conditions as Spark SQL expressions.
 
-A condition evaluates to true, false or error.  Errors are NULL, so every
-result stays a plain boolean inside whole-stage code generation:
+A condition evaluates to true, false or error, coded as the integers 1, 0
+and 2 so that every node stays a plain, code-generated integer expression:
 
 * equality and regex leaves never error;
 * a comparison errors when its field text is neither empty nor a number;
 * AND and OR take their children left to right and stop at the first child
-  that decides, so an error is only reached when every earlier child let
-  evaluation go on.
+  that decides: AND at the first child that is not true, OR at the first
+  that is not false.  An error is therefore only reached when every earlier
+  child let evaluation go on, and an empty AND is true, an empty OR false.
 
-The truth tables, with NULL for error::
+Both composites are a ``coalesce`` over their children, which Spark evaluates
+lazily from the left, and each child is referenced exactly once::
 
-    AND(a, b) = IF(a, b, a)        -- true: b; false: false; error: error
-    OR(a, b)  = IF(NOT a, b, a)    -- true: true; false: b; error: error
+    AND(c1, c2, ...) = coalesce(skip_true(c1),  skip_true(c2),  ..., 1)
+    OR(c1, c2, ...)  = coalesce(skip_false(c1), skip_false(c2), ..., 0)
+
+where ``skip_true`` maps 1 to NULL (go on) and keeps 0 and 2, and
+``skip_false`` maps 0 to NULL and keeps 1 and 2.
 
 Conditions compile to SQL expression text rather than to chains of Column
 calls: one rule set becomes one expression, built with a single call into the
@@ -80,45 +85,111 @@ def float32_of(text: Column) -> Column:
     return F.when(text.rlike(FLOAT_TEXT), bare.try_cast("float").cast("double"))
 
 
-def compare_sql(text: str, number: str, threshold: float, op: str) -> str:
+TRUE, FALSE, ERROR = 1, 0, 2
+
+
+def compare_sql(text: str, number: str, threshold: str, op: str) -> str:
     """Comparison leaf: empty text is false, non-numbers error, NaN compares false."""
     return (
-        f"(CASE WHEN {text} = '' THEN false WHEN {number} IS NULL THEN NULL "
-        f"WHEN isnan({number}) THEN false ELSE {number} {_OPS[op]} {double_sql(threshold)} END)"
+        f"(CASE WHEN {text} = '' THEN 0 WHEN {number} IS NULL THEN 2 WHEN isnan({number}) THEN 0 "
+        f"WHEN {number} {_OPS[op]} {threshold} THEN 1 ELSE 0 END)"
     )
 
 
+class Param:
+    """A constant of a rule taken from a column at run time: ``column[index]``."""
+
+    def __init__(self, column: str, index: int):
+        self.column, self.index = column, index
+
+    def sql(self) -> str:
+        return f"`{self.column}`[{self.index}]"
+
+    def __eq__(self, other):
+        return isinstance(other, Param) and (self.column, self.index) == (other.column, other.index)
+
+    def __hash__(self):
+        return hash((self.column, self.index))
+
+
 def and_sql(children: list[str]) -> str:
-    result = "true"
-    for child in reversed(children):
-        result = f"IF({child}, {result}, {child})"
-    return result
+    skipped = [f"element_at(array(0, CAST(NULL AS INT), 2), {c} + 1)" for c in children]
+    return f"coalesce({', '.join(skipped + ['1'])})"
 
 
 def or_sql(children: list[str]) -> str:
-    result = "false"
-    for child in reversed(children):
-        result = f"IF(NOT {child}, {result}, {child})"
-    return result
+    skipped = [f"element_at(array(CAST(NULL AS INT), 1, 2), {c} + 1)" for c in children]
+    return f"coalesce({', '.join(skipped + ['0'])})"
 
 
 def condition_sql(tree, fields: FieldResolver) -> str:
-    """SQL boolean expression for a normalised condition tree (see ``jsontext.check_node``)."""
+    """SQL integer expression (1 true, 0 false, 2 error) for a normalised condition tree.
+
+    Field texts must be non-NULL, i.e. the record must be a parsed JSON object.
+    Equality values and thresholds may be :class:`Param` references instead
+    of constants, so one expression serves every rule of the same shape.
+    """
     kind = tree[0]
     if kind == "eq":
-        return f"({fields.text_sql(tree[1])} = {str_sql(tree[2])})"
+        value = tree[2].sql() if isinstance(tree[2], Param) else str_sql(tree[2])
+        return f"CAST(({fields.text_sql(tree[1])} = {value}) AS INT)"
     if kind == "re":
-        return f"({fields.text_sql(tree[1])} RLIKE {str_sql(tree[2])})"
+        return f"CAST(({fields.text_sql(tree[1])} RLIKE {str_sql(tree[2])}) AS INT)"
     if kind == "cmp":
-        return compare_sql(fields.text_sql(tree[1]), fields.number_sql(tree[1]), tree[2], tree[3])
+        threshold = tree[2].sql() if isinstance(tree[2], Param) else double_sql(tree[2])
+        return compare_sql(fields.text_sql(tree[1]), fields.number_sql(tree[1]), threshold, tree[3])
     children = [condition_sql(c, fields) for c in tree[1]]
     return and_sql(children) if kind == "and" else or_sql(children)
 
 
-def compile_tree(tree, fields: FieldResolver) -> Column:
+def condition_code(tree, fields: FieldResolver) -> Column:
+    """The condition's result as an integer column: 1 true, 0 false, 2 error."""
     return F.expr(condition_sql(tree, fields))
 
 
+def is_true(code: Column) -> Column:
+    return code == F.lit(TRUE)
+
+
+def shape_of(tree, strs: list, nums: list, str_col: str = "_g_strs", num_col: str = "_g_nums"):
+    """The tree with equality values and thresholds lifted out into ``strs`` and ``nums``.
+
+    Rules that differ only in those constants share one shape, and so one
+    compiled expression.  Regex patterns stay in the shape: a pattern read
+    from a column would be recompiled row after row.
+    """
+    kind = tree[0]
+    if kind == "eq":
+        strs.append(tree[2])
+        return ("eq", tree[1], Param(str_col, len(strs) - 1))
+    if kind == "cmp":
+        nums.append(tree[2])
+        return ("cmp", tree[1], Param(num_col, len(nums) - 1), tree[3])
+    if kind == "re":
+        return tree
+    return (kind, tuple(shape_of(c, strs, nums, str_col, num_col) for c in tree[1]))
+
+
+def guard_of(tree):
+    """(key, values) such that the condition can only be true or error when the key's text is in values.
+
+    An equality guards itself; an AND is guarded by its first child, which is
+    always evaluated and must be true for evaluation to go on; an OR whose
+    children are all guarded on one key is guarded by their union.  Other
+    conditions have no guard (None).
+    """
+    kind = tree[0]
+    if kind == "eq":
+        return tree[1], frozenset([tree[2]])
+    if kind == "and" and tree[1]:
+        return guard_of(tree[1][0])
+    if kind == "or" and tree[1]:
+        guards = [guard_of(c) for c in tree[1]]
+        if all(g is not None for g in guards) and len({g[0] for g in guards}) == 1:
+            return guards[0][0], frozenset().union(*[g[1] for g in guards])
+    return None
+
+
 def tree_keys(tree, out: set | None = None) -> set:
     """Top-level event keys a condition reads."""
     out = set() if out is None else out

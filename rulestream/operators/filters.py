@@ -15,7 +15,8 @@ from rulestream.functions.conditions import (
     all_of,
     any_of,
     comparison,
-    compile_tree,
+    condition_code,
+    is_true,
     equal,
     numeric_keys,
     regex,
@@ -29,7 +30,7 @@ def filter_condition(events: DataFrame, tree, keep: list[str] | None = None) ->
     """Distinct records whose content is a JSON object and on which ``tree`` is true."""
     keep = list(RECORD_KEY) if keep is None else keep
     df, ev = with_event_fields(events, tree_keys(tree), numeric=numeric_keys(tree))
-    passing = df.where(ev.parsed & compile_tree(tree, ev).eqNullSafe(True)).select(*keep)
+    passing = df.where(ev.parsed & is_true(condition_code(tree, ev))).select(*keep)
     return distinct_records(passing)
 
 
@@ -50,7 +51,7 @@ def filter_compare(events: DataFrame, key: str, op: str, threshold: float) -> Da
     """
     tree = comparison(key, threshold, op)
     df, ev = with_event_fields(events, [key], numeric=[key])
-    passing = df.where(ev.parsed & compile_tree(tree, ev).eqNullSafe(True))
+    passing = df.where(ev.parsed & is_true(condition_code(tree, ev)))
     return distinct_records(passing.select(*RECORD_KEY, F.expr(ev.number_sql(key)).alias("value")))
 
 

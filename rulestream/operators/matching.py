@@ -23,21 +23,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rulestream.functions.conditions import condition_sql, numeric_keys, str_sql, tree_keys
+from rulestream.functions.conditions import condition_sql, guard_of, numeric_keys, shape_of, str_sql, tree_keys
 from rulestream.functions.fields import EventFields, with_event_fields
 from rulestream.functions.jsontext import condition_tree
 from rulestream.functions.timefmt import event_time_of, utc_text
 from rulestream.operators.events import TIMESTAMP_KEY
 from rulestream.sources.topics import RECORD_KEY
 
-# Rules compiled into one projection; larger rule sets are matched in several
-# passes over the events, whose results are unioned.
-RULES_PER_PASS = 400
 # Upper bound on rule versions brought to the driver for compilation.
 MAX_RULE_VERSIONS = 200_000
 
 MALFORMED, EVALUATION = "malformed", "evaluation"
-_HITS_TYPE = "array<struct<rule_id:string,rule_version:int,result:boolean>>"
+_NO_HITS = "CAST(array() AS array<struct<rule_id:string,rule_version:int,code:int>>)"
 
 
 @dataclass(frozen=True)
@@ -87,25 +84,35 @@ def _in_force_sql(rule: CompiledRule, arrival_us: str) -> str:
     return " AND ".join(parts) or "true"
 
 
-def _pairs_one_pass(parsed: DataFrame, ev: EventFields, rules: list[CompiledRule], keep: list[str],
-                    with_errors: bool, with_malformed: bool) -> DataFrame:
-    elems = []
-    for rule in rules:
-        hit = (
-            f"named_struct('rule_id', {str_sql(rule.rule_id)}, 'rule_version', CAST({int(rule.rule_version)} AS INT), "
-            f"'result', {condition_sql(rule.tree, ev)})"
-        )
-        elems.append(f"IF({_in_force_sql(rule, '`_arrival_us`')}, {hit}, NULL)")
-    arr = f"array({', '.join(elems)})" if elems else f"CAST(array() AS {_HITS_TYPE})"
-    keep_hit = "coalesce(h.result, true)" if with_errors else "coalesce(h.result, false)"
-    hits = F.expr(f"IF({ev.text_sql_parsed()}, filter({arr}, h -> h IS NOT NULL AND {keep_hit}), NULL)")
-    # explode_outer keeps Catalyst from inferring a filter below the
-    # projection, which would copy the parse into every rule's predicate.
-    exploded = parsed.select(*keep, ev.parsed.alias("parsed"), F.explode_outer(hits).alias("_hit"))
-    wanted = F.col("_hit").isNotNull()
-    if with_malformed:
-        wanted = wanted | ~F.col("parsed")
-    return exploded.where(wanted).select(*keep, "parsed", "_hit.rule_id", "_hit.rule_version", "_hit.result")
+# Guarded rules are matched through a broadcast join when their guard table
+# has at most this many rows; a larger table is joined by a shuffle instead.
+BROADCAST_GUARD_ROWS = 100_000
+_ALL = -1  # probe row on which the unguarded rules are evaluated
+
+
+def _split_rules(rules: list[CompiledRule]):
+    guarded, unguarded = [], []
+    for r in rules:
+        g = guard_of(r.tree)
+        (guarded if g is not None else unguarded).append((r, g))
+    return guarded, [r for r, _ in unguarded]
+
+
+def _guard_table(spark, guarded, key_index: dict, shape_index: dict):
+    rows = []
+    for r, (key, values) in guarded:
+        strs: list = []
+        nums: list = []
+        shape = shape_of(r.tree, strs, nums)
+        sid = shape_index.setdefault(shape, len(shape_index))
+        for v in sorted(values):
+            rows.append((key_index[key], v, r.rule_id, int(r.rule_version), r.valid_from, r.valid_to, sid,
+                         [str(x) for x in strs], [float(x) for x in nums]))
+    schema = (
+        "_g_key int, _g_value string, _g_rule_id string, _g_rule_version int, _g_from bigint, _g_to bigint, "
+        "_g_shape int, _g_strs array<string>, _g_nums array<double>"
+    )
+    return spark.createDataFrame(rows, schema), len(rows)
 
 
 def evaluate_rules(events: DataFrame, rules: list[CompiledRule], keep: list[str] | None = None,
@@ -116,10 +123,20 @@ def evaluate_rules(events: DataFrame, rules: list[CompiledRule], keep: list[str]
     ``events`` needs partition_id, record_offset, broker_time and content.
     Output: ``keep`` columns, columns ``derived`` from the parsed fields
     (name -> function of :class:`EventFields`), ``parsed``, rule_id,
-    rule_version and result (NULL for an error).  With ``with_malformed``,
-    records that are not JSON objects give one row with NULL rule columns.
-    Copies of redelivered records are not removed here; see :func:`distinct_pairs`.
+    rule_version and result (true, or NULL for an error).  With
+    ``with_malformed``, records that are not JSON objects give one row with
+    NULL rule columns.
+
+    Most rules can only hold when one field equals one of a few values (an
+    equality, or an AND that starts with one).  Such rules form a guard
+    table: each parsed record probes it with its field texts through a hash
+    join, and only the rules it finds are evaluated, with their constants read
+    from the joined row, one compiled expression per rule shape.  The other
+    rules are compiled into one projection evaluated on every record.  Both
+    run in a single pass over the records; copies of redelivered records are
+    not removed here (see :func:`distinct_pairs`).
     """
+    spark = events.sparkSession
     keep = list(keep or RECORD_KEY)
     derived = dict(derived or {})
     keys = {TIMESTAMP_KEY} if derived else set()
@@ -132,11 +149,68 @@ def evaluate_rules(events: DataFrame, rules: list[CompiledRule], keep: list[str]
     for name, fn in derived.items():
         parsed = parsed.withColumn(name, fn(ev))
     keep = keep + list(derived)
-    out = None
-    for i in range(0, max(len(rules), 1), RULES_PER_PASS):
-        part = _pairs_one_pass(parsed, ev, rules[i:i + RULES_PER_PASS], keep, with_errors, with_malformed)
-        out = part if out is None else out.unionByName(part)
-    return out
+    guarded, unguarded = _split_rules(rules)
+    guard_keys = sorted({g[0] for _, g in guarded})
+    key_index = {k: i for i, k in enumerate(guard_keys)}
+    is_parsed = ev.text_sql_parsed()
+
+    # Probe rows: one per guard key of a parsed record, plus one row that
+    # carries the unguarded rules (and marks malformed records).
+    probes = [f"named_struct('k', {i}, 'v', {ev.text_sql(k)})" for k, i in key_index.items()]
+    all_row = f"named_struct('k', {_ALL}, 'v', CAST(NULL AS STRING))"
+    probe_arr = f"IF({is_parsed}, array({', '.join(probes + [all_row])}), array({all_row}))"
+    inner = [f"`{c}`" for c in parsed.columns]
+    probed = parsed.selectExpr(*inner, f"inline({probe_arr}) AS (_p_key, _p_value)")
+
+    if guarded:
+        shape_index: dict = {}
+        table, n_rows = _guard_table(spark, guarded, key_index, shape_index)
+        if n_rows <= BROADCAST_GUARD_ROWS:
+            table = F.broadcast(table)
+        in_force = (
+            (F.col("_g_from").isNull() | (F.col("_arrival_us") >= F.col("_g_from")))
+            & (F.col("_g_to").isNull() | (F.col("_arrival_us") < F.col("_g_to")))
+        )
+        cond = (F.col("_p_key") == F.col("_g_key")) & (F.col("_p_value") == F.col("_g_value")) & in_force
+        joined = probed.join(table, cond, "left")
+        branches = " ".join(f"WHEN {sid} THEN {condition_sql(shape, ev)}" for shape, sid in shape_index.items())
+        guarded_code = f"CASE `_g_shape` {branches} END"
+    else:
+        joined = probed.selectExpr("*", "CAST(NULL AS STRING) AS _g_rule_id", "CAST(NULL AS INT) AS _g_rule_version")
+        guarded_code = "CAST(NULL AS INT)"
+
+    # One integer column per unguarded rule (1 true, 0 false or not in force,
+    # 2 error), evaluated only on the record's own probe row.
+    codes = [
+        f"IF(`_p_key` = {_ALL} AND {is_parsed} AND {_in_force_sql(rule, '`_arrival_us`')}, "
+        f"{condition_sql(rule.tree, ev)}, 0) AS `_c{i}`"
+        for i, rule in enumerate(unguarded)
+    ]
+    coded = joined.selectExpr(
+        *[f"`{c}`" for c in keep], "_p_key", f"{is_parsed} AS parsed",
+        "_g_rule_id", "_g_rule_version", f"{guarded_code} AS _g_code", *codes,
+    )
+    wanted = "<> 0" if with_errors else "= 1"
+    elems = [
+        f"IF(`_c{i}` {wanted}, array(named_struct('rule_id', {str_sql(rule.rule_id)}, "
+        f"'rule_version', CAST({int(rule.rule_version)} AS INT), 'code', `_c{i}`)), {_NO_HITS})"
+        for i, rule in enumerate(unguarded)
+    ]
+    elems.append(
+        f"IF(`_g_code` {wanted}, array(named_struct('rule_id', `_g_rule_id`, "
+        f"'rule_version', `_g_rule_version`, 'code', `_g_code`)), {_NO_HITS})"
+    )
+    hits = F.expr(f"concat({', '.join(elems)})")
+    # explode_outer keeps Catalyst from inferring a filter on the hits below
+    # the generator, which would evaluate every rule a second time.
+    exploded = coded.select(*keep, "_p_key", "parsed", F.explode_outer(hits).alias("_hit"))
+    wanted_rows = F.col("_hit").isNotNull()
+    if with_malformed:
+        wanted_rows = wanted_rows | ~F.col("parsed")
+    result = F.when(F.col("_hit.code") == 1, F.lit(True)).when(F.col("_hit.code") == 0, F.lit(False))
+    return exploded.where(wanted_rows).select(
+        *keep, "parsed", "_hit.rule_id", "_hit.rule_version", result.alias("result")
+    )
 
 
 def distinct_pairs(pairs: DataFrame) -> DataFrame:
