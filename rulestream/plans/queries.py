@@ -55,6 +55,18 @@ EARLY_ALERTING_COMMITS_RULE = all_of(
 )
 SNAPSHOT_AT = datetime(2026, 4, 13, tzinfo=timezone.utc)
 
+# Reference SQL (DuckDB dialect) for the standing queries that plain SQL can state.
+HOT_CUSTOMER_EVENTS_SQL = f"""
+SELECT DISTINCT partition_id, record_offset, content FROM event_log
+WHERE CASE WHEN json_valid(content) THEN json_type(content::JSON) END = 'OBJECT'
+  AND json_extract_string(content, '$.customer') = '{HOT_CUSTOMER}'
+"""
+EARLY_ALERTING_COMMITS_SQL = """
+SELECT group_id, topic, partition_id, committed_offset, commit_time, commit_metadata FROM offset_commits
+WHERE group_id = 'alerting' AND topic = 'event-feed' AND coalesce(commit_metadata, 'null') = 'null'
+  AND CAST(CAST(committed_offset AS FLOAT) AS DOUBLE) < 1000000
+"""
+
 
 def extract_fields(spark: SparkSession, base: str) -> DataFrame:
     """Field texts of the usual event keys, as rules see them, per distinct record."""

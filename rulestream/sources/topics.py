@@ -10,8 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     IntegerType,
     LongType,
@@ -132,12 +131,7 @@ def stream_topic(spark: SparkSession, path: str, schema: StructType, max_files:
     return reader.load(path)
 
 
-def arrival_before(cols: list[str], other: list[str]) -> Column:
-    """True when the tuple ``cols`` sorts strictly before ``other`` (nulls never occur)."""
-    cond = F.lit(False)
-    for i in reversed(range(len(cols))):
-        eq_prefix = F.lit(True)
-        for j in range(i):
-            eq_prefix = eq_prefix & (F.col(cols[j]) == F.col(other[j]))
-        cond = cond | (eq_prefix & (F.col(cols[i]) < F.col(other[i])))
-    return cond
+# Reference SQL (DuckDB dialect): one row per event record identity.
+DISTINCT_EVENT_RECORDS_SQL = """
+SELECT DISTINCT partition_id, record_offset, broker_time, record_key, content FROM event_log
+"""
