@@ -62,7 +62,7 @@ class FieldResolver(Protocol):
 
 def str_sql(value: str) -> str:
     """A string constant as SQL text that no content can escape from."""
-    return f"CAST(X'{value.encode('utf-8').hex()}' AS STRING)" if value else "''"
+    return f"CAST(X'{value.encode('utf-8', 'replace').hex()}' AS STRING)" if value else "''"
 
 
 def double_sql(value: float) -> str:
