@@ -30,8 +30,11 @@ from pyspark.sql.types import (
 
 from rulestream.functions.conditions import float32_sql
 from rulestream.functions.jsontext import JsonReader, event_fields
+from rulestream.session import parallelism_for
 
 FIELDS_COL = "_fields"
+# A parse task is worth spreading out for about this much input.
+BYTES_PER_PARSE_TASK = 1024 * 1024
 
 
 class EventFields:
@@ -111,19 +114,21 @@ def with_event_fields(df: DataFrame, keys: Iterable[str], content_col: str = "co
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input over all cores before per-record parsing.
+    """Spread a batch input over the cores before per-record parsing.
 
     A scan of few, large row groups yields fewer tasks than the cluster has
     cores; parsing is the costly step, so such an input is dealt round-robin
-    first.  Inputs that already have enough partitions, and streams, are left
+    first, into about one task per megabyte up to the core count.  Small
+    inputs, inputs that already have enough partitions, and streams are left
     as they are.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    wanted = parallelism_for(df, BYTES_PER_PARSE_TASK, cores)
+    if df.rdd.getNumPartitions() >= wanted:
         return df
-    return df.repartition(cores)
+    return df.repartition(wanted)
 
 
 def _text_of(col: Column, dtype) -> Column:

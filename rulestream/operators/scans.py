@@ -13,17 +13,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rulestream.session import parallelism_for
 
-def _ranges(df: DataFrame, keys: list[str], order: list[str], num_ranges: int | None) -> DataFrame:
-    n = num_ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+# Rows per scan range are bounded by size: a range holds about this many bytes.
+BYTES_PER_RANGE = 64 * 1024 * 1024
+
+
+def _range_count(df: DataFrame, num_ranges: int | None) -> int:
+    most = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return num_ranges or parallelism_for(df, BYTES_PER_RANGE, most)
+
+
+def _ranges(df: DataFrame, keys: list[str], order: list[str], n: int) -> DataFrame:
+    """Cut the rows into ``n`` contiguous ranges of (keys, order), balanced by sampling."""
     return df.repartitionByRange(n, *keys, *order).withColumn("_chunk", F.spark_partition_id())
 
 
 def prefix_max(df: DataFrame, value: str, order: list[str], keys: list[str] | None = None,
                out: str = "prefix_max", num_ranges: int | None = None) -> DataFrame:
-    """Adds ``out``: the greatest ``value`` over the strictly earlier rows of the same key."""
+    """Adds ``out``: the greatest ``value`` over the strictly earlier rows of the same key.
+
+    An input small enough for one range (by Catalyst's size estimate) is
+    scanned with a plain window.
+    """
     keys = list(keys or [])
-    ranged = _ranges(df, keys, order, num_ranges)
+    n = _range_count(df, num_ranges)
+    if n == 1:
+        earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(out, F.max(value).over(earlier))
+    ranged = _ranges(df, keys, order, n)
     chunk_max = ranged.groupBy(*keys, "_chunk").agg(F.max(value).alias("_chunk_max"))
     earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     before = chunk_max.withColumn("_before", F.max("_chunk_max").over(earlier)).drop("_chunk_max")
@@ -38,9 +57,15 @@ def prefix_max(df: DataFrame, value: str, order: list[str], keys: list[str] | No
 
 def next_value(df: DataFrame, value: str, order: list[str], keys: list[str] | None = None,
                out: str = "next_value", num_ranges: int | None = None) -> DataFrame:
-    """Adds ``out``: ``value`` of the next row of the same key in ``order``; NULL for the last."""
+    """Adds ``out``: ``value`` of the next row of the same key in ``order``; NULL for the last.
+
+    An input small enough for one range is scanned with a plain window.
+    """
     keys = list(keys or [])
-    ranged = _ranges(df, keys, order, num_ranges)
+    n = _range_count(df, num_ranges)
+    if n == 1:
+        return df.withColumn(out, F.lead(value).over(Window.partitionBy(*keys).orderBy(*order)))
+    ranged = _ranges(df, keys, order, n)
     first = F.min_by(F.col(value), F.struct(*[F.col(c) for c in order]))
     chunk_first = ranged.groupBy(*keys, "_chunk").agg(first.alias("_chunk_first"))
     following = Window.partitionBy(*keys).orderBy("_chunk")

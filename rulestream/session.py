@@ -47,3 +47,24 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the work root, for one run of one job."""
     return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def estimated_bytes(df) -> int | None:
+    """Catalyst's size estimate of a DataFrame's plan (file sizes for a scan), without running a job.
+
+    None when no estimate is available, as for streams.
+    """
+    if df.isStreaming:
+        return None
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def parallelism_for(df, bytes_per_task: int, most: int) -> int:
+    """How many tasks ``df`` is worth: one per ``bytes_per_task`` of estimated size, 1 to ``most``."""
+    size = estimated_bytes(df)
+    if size is None:
+        return most
+    return max(1, min(most, -(-size // bytes_per_task)))
