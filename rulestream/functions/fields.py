@@ -45,11 +45,22 @@ class EventFields:
     with their 32-bit value, computed once per record.
     """
 
-    def __init__(self, keys: list[str], col_name: str = FIELDS_COL, numeric: Iterable[str] = ()):
+    def __init__(self, keys: list[str], col_name: str = FIELDS_COL, numeric: Iterable[str] = (),
+                 records_distinct: bool = False):
         self.keys = list(keys)
         self.col_name = col_name
         self._index = {k: i for i, k in enumerate(self.keys)}
         self.numeric = sorted(set(numeric))
+        # True when copies of redelivered records were already dropped before parsing.
+        self.records_distinct = records_distinct
+
+    def distinct(self, df: DataFrame) -> DataFrame:
+        """Drop rows that came from copies of one record, unless the input was already distinct.
+
+        Copies are equal in every column, so what they produce is equal too,
+        and a plain distinct (a hash aggregate with a map-side step) suffices.
+        """
+        return df if self.records_distinct else df.distinct()
 
     @property
     def parsed(self) -> Column:
@@ -108,27 +119,33 @@ def with_event_fields(df: DataFrame, keys: Iterable[str], content_col: str = "co
     """
     numeric = set(numeric)
     keys = sorted(set(keys) | numeric)
-    fields = EventFields(keys, col_name, numeric)
-    df = spread(df).withColumn(col_name, _fields_udf(keys)(F.col(content_col)))
+    df, deduped = spread(df)
+    fields = EventFields(keys, col_name, numeric, records_distinct=deduped)
+    df = df.withColumn(col_name, _fields_udf(keys)(F.col(content_col)))
     return fields.add_numbers(df), fields
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame) -> tuple[DataFrame, bool]:
     """Spread a batch input over the cores before per-record parsing.
 
     A scan of few, large row groups yields fewer tasks than the cluster has
-    cores; parsing is the costly step, so such an input is dealt round-robin
-    first, into about one task per megabyte up to the core count.  Small
-    inputs, inputs that already have enough partitions, and streams are left
-    as they are.
+    cores; parsing is the costly step, so such an input is first spread by
+    record identity, into about one task per megabyte up to the core count,
+    and copies of redelivered records are dropped on the way (the flag says
+    so).  Small inputs, inputs that already have enough partitions, and
+    streams are left as they are.
     """
     if df.isStreaming:
-        return df
+        return df, False
     cores = df.sparkSession.sparkContext.defaultParallelism
     wanted = parallelism_for(df, BYTES_PER_PARSE_TASK, cores)
     if df.rdd.getNumPartitions() >= wanted:
-        return df
-    return df.repartition(wanted)
+        return df, False
+    if {"partition_id", "record_offset"} <= set(df.columns):
+        # Hash by record identity: copies of a redelivered record meet in one
+        # task and are dropped there, before parsing, with no second shuffle.
+        return df.repartition(wanted, "partition_id", "record_offset").distinct(), True
+    return df.repartition(wanted), False
 
 
 def _text_of(col: Column, dtype) -> Column:

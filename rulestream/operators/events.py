@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rulestream.functions.fields import with_event_fields
 from rulestream.functions.timefmt import event_time_of
 from rulestream.operators.scans import prefix_max
-from rulestream.sources.topics import ARRIVAL_ORDER, RECORD_KEY, distinct_records
+from rulestream.sources.topics import ARRIVAL_ORDER, RECORD_KEY
 
 TIMESTAMP_KEY = "@timestamp"
 # Output column -> event key read by extract_fields.
@@ -34,20 +34,23 @@ def extract_fields(events: DataFrame, fields: dict[str, str] = EXTRACTED_FIELDS)
         ev.parsed.alias("parsed"),
         *[ev(key).alias(name) for name, key in fields.items()],
     )
-    return distinct_records(out)
+    return ev.distinct(out)
 
 
-def with_event_time(events: DataFrame) -> DataFrame:
-    """Adds ``event_time`` and ``fallback`` from ``@timestamp`` (arrival clock when unusable)."""
+def with_event_time(events: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus ``event_time`` and ``fallback``, one row per distinct record.
+
+    The event time is the instant of ``@timestamp``, or the arrival clock when
+    that field is unusable.
+    """
     df, ev = with_event_fields(events, [TIMESTAMP_KEY], col_name="_ts_fields")
     event_time, fallback = event_time_of(ev(TIMESTAMP_KEY), F.col("broker_time"))
-    return df.withColumn("event_time", event_time).withColumn("fallback", fallback).drop("_ts_fields")
+    return ev.distinct(df.select(*keep, event_time.alias("event_time"), fallback.alias("fallback")))
 
 
 def event_time(events: DataFrame) -> DataFrame:
     """One row per record with its event time and whether the arrival clock stood in."""
-    narrow = with_event_time(events.select(*RECORD_KEY, "broker_time", "content"))
-    return distinct_records(narrow.select(*RECORD_KEY, "event_time", "fallback"))
+    return with_event_time(events.select(*RECORD_KEY, "broker_time", "content"), RECORD_KEY)
 
 
 def event_watermark(events: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
@@ -64,8 +67,7 @@ def event_watermark(events: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECO
     arrivals cannot overload one task), each range takes its own running
     maximum, and a small table of per-range maxima supplies what came before.
     """
-    timed = with_event_time(events.select(*RECORD_KEY, "broker_time", "content"))
-    narrow = distinct_records(timed.select(*RECORD_KEY, "broker_time", "event_time"))
+    narrow = with_event_time(events.select(*RECORD_KEY, "broker_time", "content"), RECORD_KEY + ["broker_time"])
     scanned = prefix_max(narrow, "event_time", ARRIVAL_ORDER, out="_newest", num_ranges=num_ranges)
     wm = F.col("_newest") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
     return scanned.select(

@@ -23,7 +23,7 @@ from rulestream.functions.conditions import (
     tree_keys,
 )
 from rulestream.functions.fields import with_event_fields
-from rulestream.sources.topics import RECORD_KEY, distinct_records
+from rulestream.sources.topics import RECORD_KEY
 
 
 def filter_condition(events: DataFrame, tree, keep: list[str] | None = None) -> DataFrame:
@@ -31,7 +31,7 @@ def filter_condition(events: DataFrame, tree, keep: list[str] | None = None) ->
     keep = list(RECORD_KEY) if keep is None else keep
     df, ev = with_event_fields(events, tree_keys(tree), numeric=numeric_keys(tree))
     passing = df.where(ev.parsed & is_true(condition_code(tree, ev))).select(*keep)
-    return distinct_records(passing)
+    return ev.distinct(passing)
 
 
 def filter_equal(events: DataFrame, key: str, value: str) -> DataFrame:
@@ -52,7 +52,7 @@ def filter_compare(events: DataFrame, key: str, op: str, threshold: float) -> Da
     tree = comparison(key, threshold, op)
     df, ev = with_event_fields(events, [key], numeric=[key])
     passing = df.where(ev.parsed & is_true(condition_code(tree, ev)))
-    return distinct_records(passing.select(*RECORD_KEY, F.expr(ev.number_sql(key)).alias("value")))
+    return ev.distinct(passing.select(*RECORD_KEY, F.expr(ev.number_sql(key)).alias("value")))
 
 
 def filter_all(events: DataFrame, *children) -> DataFrame:

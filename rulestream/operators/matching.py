@@ -123,9 +123,11 @@ def evaluate_rules(events: DataFrame, rules: list[CompiledRule], keep: list[str]
     ``events`` needs partition_id, record_offset, broker_time and content.
     Output: ``keep`` columns, columns ``derived`` from the parsed fields
     (name -> function of :class:`EventFields`), ``parsed``, rule_id,
-    rule_version and result (true, or NULL for an error).  With
-    ``with_malformed``, records that are not JSON objects give one row with
-    NULL rule columns.
+    rule_version and result (true, or NULL for an error), one row per
+    distinct record and rule version: copies of redelivered records are
+    dropped, before parsing when the input is spread over the cores anyway,
+    else on the (narrow) output.  With ``with_malformed``, records that are
+    not JSON objects give one row with NULL rule columns.
 
     Most rules can only hold when one field equals one of a few values (an
     equality, or an AND that starts with one).  Such rules form a guard
@@ -133,8 +135,7 @@ def evaluate_rules(events: DataFrame, rules: list[CompiledRule], keep: list[str]
     join, and only the rules it finds are evaluated, with their constants read
     from the joined row, one compiled expression per rule shape.  The other
     rules are compiled into one projection evaluated on every record.  Both
-    run in a single pass over the records; copies of redelivered records are
-    not removed here (see :func:`distinct_pairs`).
+    run in a single pass over the records.
     """
     spark = events.sparkSession
     keep = list(keep or RECORD_KEY)
@@ -196,11 +197,12 @@ def evaluate_rules(events: DataFrame, rules: list[CompiledRule], keep: list[str]
         f"'rule_version', CAST({int(rule.rule_version)} AS INT), 'code', `_c{i}`)), {_NO_HITS})"
         for i, rule in enumerate(unguarded)
     ]
-    elems.append(
+    guarded_hit = (
         f"IF(`_g_code` {wanted}, array(named_struct('rule_id', `_g_rule_id`, "
         f"'rule_version', `_g_rule_version`, 'code', `_g_code`)), {_NO_HITS})"
     )
-    hits = F.expr(f"concat({', '.join(elems)})")
+    unguarded_hits = f"concat({', '.join(elems)})" if elems else _NO_HITS
+    hits = F.expr(f"IF(`_p_key` = {_ALL}, {unguarded_hits}, {guarded_hit})")
     # explode_outer keeps Catalyst from inferring a filter on the hits below
     # the generator, which would evaluate every rule a second time.
     exploded = coded.select(*keep, "_p_key", "parsed", F.explode_outer(hits).alias("_hit"))
@@ -208,14 +210,10 @@ def evaluate_rules(events: DataFrame, rules: list[CompiledRule], keep: list[str]
     if with_malformed:
         wanted_rows = wanted_rows | ~F.col("parsed")
     result = F.when(F.col("_hit.code") == 1, F.lit(True)).when(F.col("_hit.code") == 0, F.lit(False))
-    return exploded.where(wanted_rows).select(
+    out = exploded.where(wanted_rows).select(
         *keep, "parsed", "_hit.rule_id", "_hit.rule_version", result.alias("result")
     )
-
-
-def distinct_pairs(pairs: DataFrame) -> DataFrame:
-    """One row per (record, rule): copies of a redelivered record give equal pairs."""
-    return pairs.dropDuplicates(RECORD_KEY + ["rule_id"])
+    return ev.distinct(out)
 
 
 def _event_time(ev: EventFields) -> Column:
@@ -225,7 +223,7 @@ def _event_time(ev: EventFields) -> Column:
 def match_rules(events: DataFrame, rules: list[CompiledRule]) -> DataFrame:
     """Matching (record, rule version) pairs: partition_id, record_offset, rule_id, rule_version."""
     pairs = evaluate_rules(events.select(*RECORD_KEY, "broker_time", "content"), rules)
-    return distinct_pairs(pairs.select(*RECORD_KEY, "rule_id", "rule_version"))
+    return pairs.select(*RECORD_KEY, "rule_id", "rule_version")
 
 
 def build_alerts(events: DataFrame, rules: list[CompiledRule], matched_time: Column | None = None,
@@ -238,7 +236,7 @@ def build_alerts(events: DataFrame, rules: list[CompiledRule], matched_time: Col
     source = F.lit(None).cast("string") if source is None else source
     cols = RECORD_KEY + ["broker_time", "content"]
     pairs = evaluate_rules(events.select(*cols), rules, keep=cols, derived={"event_time": _event_time})
-    return distinct_pairs(pairs).select(
+    return pairs.select(
         *RECORD_KEY,
         utc_text(F.col("event_time")).alias("event_time_text"),
         matched_time.alias("matched_time"),
@@ -255,7 +253,7 @@ def quarantine_events(events: DataFrame, rules: list[CompiledRule]) -> DataFrame
     rows = evaluate_rules(events.select(*cols), rules, keep=RECORD_KEY + ["broker_time", "content"],
                           with_errors=True, with_malformed=True)
     rows = rows.where(~F.col("parsed") | F.col("result").isNull())
-    return distinct_pairs(rows).select(
+    return rows.select(
         *RECORD_KEY,
         "rule_id",
         "rule_version",

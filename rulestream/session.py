@@ -18,10 +18,17 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     Times are read and written as UTC text, so the session zone must be UTC
     before any cast or format.  AQE stays on so shuffle sizes and skewed joins
     are re-planned at run time.
+
+    A compiled rule set makes long generated methods.  The JVM does not
+    JIT-compile methods over 8000 bytes of bytecode, so whole-stage code above
+    that size would run interpreted; with the limit at 8000 such a stage falls
+    back to per-operator generated code, which splits expressions into small
+    methods the JIT does compile (about twice as fast for rule matching).
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
     return spark
 
 

@@ -101,11 +101,13 @@ def read_rule_state(spark: SparkSession, path: str) -> DataFrame:
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per record identity; redelivered copies are exact, so any copy serves.
 
-    Dropping copies shuffles on the identity, which is close to unique, so no
-    task receives a hot key.  Callers that only need a narrow result should
-    compute it first and drop copies afterwards, so the shuffle stays narrow.
+    Copies are equal in every column, so a plain distinct does it: a hash
+    aggregate with a map-side step and no aggregate buffer.  The shuffle keys
+    are close to unique, so no task receives a hot key.  Callers that only
+    need a narrow result compute it first and drop copies afterwards, so the
+    shuffle stays narrow.
     """
-    return df.dropDuplicates(RECORD_KEY)
+    return df.distinct()
 
 
 def ingest_events(events: DataFrame) -> DataFrame:
