@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     IntegerType,
     LongType,
@@ -137,3 +138,45 @@ def stream_topic(spark: SparkSession, path: str, schema: StructType, max_files:
 DISTINCT_EVENT_RECORDS_SQL = """
 SELECT DISTINCT partition_id, record_offset, broker_time, record_key, content FROM event_log
 """
+
+
+def from_kafka(df: DataFrame, payload: str = "content") -> DataFrame:
+    """Rows of Spark's Kafka source as topic records of this engine.
+
+    The Kafka source gives key, value, topic, partition, offset and timestamp
+    (the broker's append time); ``payload`` names the text column: ``content``
+    for the event topic, ``payload`` for the control topic.
+    """
+    return df.select(
+        F.col("partition").cast("int").alias("partition_id"),
+        F.col("offset").cast("bigint").alias("record_offset"),
+        F.col("timestamp").alias("broker_time"),
+        F.col("key").cast("string").alias("record_key"),
+        F.col("value").cast("string").alias(payload),
+    )
+
+
+def read_kafka_topic(spark: SparkSession, servers: str, topic: str, payload: str = "content",
+                     streaming: bool = True, starting_offsets: str = "earliest") -> DataFrame:
+    """A Kafka topic as records (needs the spark-sql-kafka connector on the classpath).
+
+    ``starting_offsets`` is ``earliest``, ``latest`` or a JSON map of
+    per-partition offsets, as :func:`rulestream.operators.offsets.starting_offsets` builds.
+    """
+    reader = spark.readStream if streaming else spark.read
+    df = (
+        reader.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting_offsets)
+        .load()
+    )
+    return from_kafka(df, payload)
+
+
+def write_kafka(df: DataFrame, column: str, servers: str, topic: str, key: str | None = None) -> None:
+    """Send one document per row of ``column`` to a Kafka topic (batch or inside foreachBatch)."""
+    cols = [F.col(column).alias("value")]
+    if key is not None:
+        cols.append(F.col(key).cast("string").alias("key"))
+    df.select(*cols).write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
