@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rulestream.operators.control import RuleTable
+from rulestream.operators.control import RuleTable, stored_versions
 from rulestream.operators.matching import CompiledRule, load_rules
 from rulestream.session import prepare_session, work_root
 from rulestream.sources.topics import (
@@ -18,6 +18,10 @@ from rulestream.sources.topics import (
 )
 
 
+# Checkpointed rule tables of this process, by application, input paths and input state.
+_RULE_TABLES: dict = {}
+
+
 class Tables:
     """Topic tables, offset commits and the saved rule map under ``base``.
 
@@ -48,17 +52,38 @@ class Tables:
     def rule_state(self) -> DataFrame:
         return read_rule_state(self.spark, self.path("rule_state"))
 
+    def fingerprint(self, name: str) -> tuple:
+        """Size, file count and modification time of an input table, to tell when it changed."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        summary = fs.getContentSummary(path)
+        return (summary.getLength(), summary.getFileCount(), fs.getFileStatus(path).getModificationTime())
+
     @cached_property
     def rules(self) -> RuleTable:
-        """Rule table over the whole control log, with stored versions checkpointed.
+        """Rule table over the whole control log, with history and stored versions checkpointed.
 
-        The stored versions feed both the outputs and the compiled rule set,
-        so their lineage (two parses and two ordered scans) is cut once in
-        the shared checkpoint folder.
+        The history and the stored versions feed the outputs and the compiled
+        rule set, so their lineage (two parses and two ordered scans) is cut
+        once in the shared checkpoint folder.  Within one application the
+        checkpointed table is reused for as long as the control log and the
+        saved rule map are unchanged.
         """
         work_root(self.spark)
-        table = RuleTable(self.control_log, self.rule_state)
-        table.versions = table.versions.checkpoint()
+        key = (
+            self.spark.sparkContext.applicationId,
+            self.path("control_log"),
+            self.path("rule_state"),
+            self.fingerprint("control_log"),
+            self.fingerprint("rule_state"),
+        )
+        table = _RULE_TABLES.get(key)
+        if table is None:
+            table = RuleTable(self.control_log, self.rule_state)
+            table.history = table.history.checkpoint()
+            table.versions = stored_versions(table.history, table.snapshot).checkpoint()
+            _RULE_TABLES[key] = table
         return table
 
     def rules_asof(self) -> list[CompiledRule]:
