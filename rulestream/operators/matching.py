@@ -1,12 +1,13 @@
 """Matching events against rules, and everything built on the matched pairs.
 
-The rule set is small next to the events, and every worker needs all of it
-(the same holds for any broadcast rule engine), so valid rule versions are
-compiled into column expressions once, on the driver, after a size check.
-Each event is parsed once; one projection then evaluates every rule in force
-and keeps the (event, rule) pairs whose result is true, or error when asked
-for.  No join and no shuffle is needed to match; only the matched pairs,
-which are narrow, are shuffled to drop copies of redelivered records.
+The rule set is small next to the events, and every task needs all of it, so
+valid rule versions are brought to the driver once, after a size check, and
+compiled into SQL expressions.  Each event is parsed once.  Rules guarded by
+an equality are looked up through a broadcast hash join on (key, value) and
+evaluated with one expression per rule shape; the remaining rules are
+evaluated in one projection.  Only the (event, rule) pairs whose result is
+true, or error when asked for, leave the pass; copies of redelivered records
+are dropped before parsing or on the narrow pairs.
 
 Results per pair:
 
@@ -20,6 +21,7 @@ A rule version that is stored but invalid is in force, yet matches nothing.
 from __future__ import annotations
 
 from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
