@@ -300,3 +300,9 @@ def stream_alerts(spark: SparkSession, base: str) -> DataFrame:
     return alerting.alerts().select(
         *RECORD_KEY, "matched_rule_id", "matched_rule_version", "event_time_text", "event_content"
     )
+
+
+def rule_hit_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts and failed evaluations per rule version and arrival day, over the replay matching."""
+    t = Tables(spark, base)
+    return audit.rule_hit_counts(t.event_log, t.rules_asof())
