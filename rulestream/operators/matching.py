@@ -119,12 +119,13 @@ def _guard_table(spark, guarded, key_index: dict, shape_index: dict):
 
 def evaluate_rules(events: DataFrame, rules: list[CompiledRule], keep: list[str] | None = None,
                    with_errors: bool = False, with_malformed: bool = False,
-                   derived: dict | None = None) -> DataFrame:
+                   derived: dict | None = None, extra_keys: tuple = ()) -> DataFrame:
     """(record, rule) pairs whose result is true, and error when ``with_errors``.
 
     ``events`` needs partition_id, record_offset, broker_time and content.
     Output: ``keep`` columns, columns ``derived`` from the parsed fields
-    (name -> function of :class:`EventFields`), ``parsed``, rule_id,
+    (name -> function of :class:`EventFields`, which can read ``extra_keys``
+    besides the rules' own keys), ``parsed``, rule_id,
     rule_version and result (true, or NULL for an error), one row per
     distinct record and rule version: copies of redelivered records are
     dropped, before parsing when the input is spread over the cores anyway,
@@ -142,7 +143,7 @@ def evaluate_rules(events: DataFrame, rules: list[CompiledRule], keep: list[str]
     spark = events.sparkSession
     keep = list(keep or RECORD_KEY)
     derived = dict(derived or {})
-    keys = {TIMESTAMP_KEY} if derived else set()
+    keys = ({TIMESTAMP_KEY} if derived else set()) | set(extra_keys)
     numeric: set = set()
     for r in rules:
         tree_keys(r.tree, keys)

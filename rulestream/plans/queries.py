@@ -306,3 +306,9 @@ def rule_hit_counts(spark: SparkSession, base: str) -> DataFrame:
     """Alerts and failed evaluations per rule version and arrival day, over the replay matching."""
     t = Tables(spark, base)
     return audit.rule_hit_counts(t.event_log, t.rules_asof())
+
+
+def customer_alert_volume(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts and alerting records per customer and arrival hour, over the replay matching."""
+    t = Tables(spark, base)
+    return audit.customer_alert_volume(t.event_log, t.rules_asof())
