@@ -33,8 +33,9 @@ from rulestream.functions.jsontext import JsonReader, event_fields
 from rulestream.session import parallelism_for
 
 FIELDS_COL = "_fields"
-# A parse task is worth spreading out for about this much input.
-BYTES_PER_PARSE_TASK = 1024 * 1024
+# A parse task is worth spreading out for about this much (compressed) input:
+# parsing and matching cost about half a second per megabyte on one core.
+BYTES_PER_PARSE_TASK = 128 * 1024
 
 
 class EventFields:
@@ -130,7 +131,7 @@ def spread(df: DataFrame) -> tuple[DataFrame, bool]:
 
     A scan of few, large row groups yields fewer tasks than the cluster has
     cores; parsing is the costly step, so such an input is first spread by
-    record identity, into about one task per megabyte up to the core count,
+    record identity, into about one task per 128 kB up to the core count,
     and copies of redelivered records are dropped on the way (the flag says
     so).  Small inputs, inputs that already have enough partitions, and
     streams are left as they are.

@@ -36,7 +36,6 @@ from rulestream.sources.topics import RECORD_KEY
 MAX_RULE_VERSIONS = 200_000
 
 MALFORMED, EVALUATION = "malformed", "evaluation"
-_NO_HITS = "CAST(array() AS array<struct<rule_id:string,rule_version:int,code:int>>)"
 
 
 @dataclass(frozen=True)
@@ -194,27 +193,38 @@ def evaluate_rules(events: DataFrame, rules: list[CompiledRule], keep: list[str]
         *[f"`{c}`" for c in keep], "_p_key", f"{is_parsed} AS parsed",
         "_g_rule_id", "_g_rule_version", f"{guarded_code} AS _g_code", *codes,
     )
-    wanted = "<> 0" if with_errors else "= 1"
-    elems = [
-        f"IF(`_c{i}` {wanted}, array(named_struct('rule_id', {str_sql(rule.rule_id)}, "
-        f"'rule_version', CAST({int(rule.rule_version)} AS INT), 'code', `_c{i}`)), {_NO_HITS})"
-        for i, rule in enumerate(unguarded)
-    ]
-    guarded_hit = (
-        f"IF(`_g_code` {wanted}, array(named_struct('rule_id', `_g_rule_id`, "
-        f"'rule_version', `_g_rule_version`, 'code', `_g_code`)), {_NO_HITS})"
+    # The record's probe row fans out into one row per unguarded rule code;
+    # a guard row carries the code of the rule it found.  Rule ids and
+    # versions of the unguarded rules are constant arrays indexed by position.
+    if unguarded:
+        fan = f"array({', '.join(f'`_c{i}`' for i in range(len(unguarded)))})"
+        ids = f"array({', '.join(str_sql(r.rule_id) for r in unguarded)})"
+        versions = f"array({', '.join(f'CAST({int(r.rule_version)} AS INT)' for r in unguarded)})"
+    else:
+        fan, ids, versions = "CAST(array() AS array<int>)", "array(CAST(NULL AS STRING))", "array(CAST(NULL AS INT))"
+    codes_of_row = F.expr(f"IF(`_p_key` = {_ALL}, {fan}, array(`_g_code`))")
+    # posexplode_outer keeps Catalyst from inferring a filter on the codes
+    # below the generator, which would evaluate every rule a second time.
+    exploded = coded.select(
+        *keep, "_p_key", "parsed", "_g_rule_id", "_g_rule_version",
+        F.posexplode_outer(codes_of_row).alias("_pos", "_code"),
     )
-    unguarded_hits = f"concat({', '.join(elems)})" if elems else _NO_HITS
-    hits = F.expr(f"IF(`_p_key` = {_ALL}, {unguarded_hits}, {guarded_hit})")
-    # explode_outer keeps Catalyst from inferring a filter on the hits below
-    # the generator, which would evaluate every rule a second time.
-    exploded = coded.select(*keep, "_p_key", "parsed", F.explode_outer(hits).alias("_hit"))
-    wanted_rows = F.col("_hit").isNotNull()
+    hit = F.coalesce(F.col("_code") != 0 if with_errors else F.col("_code") == 1, F.lit(False))
+    wanted_rows = hit
     if with_malformed:
-        wanted_rows = wanted_rows | ~F.col("parsed")
-    result = F.when(F.col("_hit.code") == 1, F.lit(True)).when(F.col("_hit.code") == 0, F.lit(False))
+        wanted_rows = wanted_rows | (~F.col("parsed") & (F.coalesce(F.col("_pos"), F.lit(0)) == 0))
+    from_fan = F.col("_p_key") == _ALL
+    rule_id = F.when(hit, F.when(from_fan, F.expr(f"element_at({ids}, `_pos` + 1)")).otherwise(F.col("_g_rule_id")))
+    rule_version = F.when(
+        hit, F.when(from_fan, F.expr(f"element_at({versions}, `_pos` + 1)")).otherwise(F.col("_g_rule_version"))
+    )
+    result = F.when(F.col("_code") == 1, F.lit(True)).when(F.col("_code") == 0, F.lit(False))
     out = exploded.where(wanted_rows).select(
-        *keep, "parsed", "_hit.rule_id", "_hit.rule_version", result.alias("result")
+        *keep,
+        "parsed",
+        rule_id.alias("rule_id"),
+        rule_version.alias("rule_version"),
+        F.when(hit, result).alias("result"),
     )
     return ev.distinct(out)
 
