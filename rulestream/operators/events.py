@@ -61,15 +61,27 @@ def event_watermark(events: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECO
     record_offset).  A record's watermark is the greatest event time of all
     records before it, less the delay; the record is late when its own event
     time is at or before that.  Late records are only marked, never dropped.
-
-    The running maximum is a distributed prefix scan: records are range
-    partitioned on the arrival order (balanced by sampling, so a burst of
-    arrivals cannot overload one task), each range takes its own running
-    maximum, and a small table of per-range maxima supplies what came before.
     """
     narrow = with_event_time(events.select(*RECORD_KEY, "broker_time", "content"), RECORD_KEY + ["broker_time"])
-    scanned = prefix_max(narrow, "event_time", ARRIVAL_ORDER, out="_newest", num_ranges=num_ranges)
-    wm = F.col("_newest") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
+    return watermark_of(narrow, delay_seconds, num_ranges=num_ranges)
+
+
+def watermark_of(records: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS, earlier_max=None,
+                 num_ranges: int | None = None) -> DataFrame:
+    """Watermark and ``late`` flag for distinct records with broker_time and event_time.
+
+    ``earlier_max`` is the greatest event time of records before all of
+    these (from earlier micro-batches), or None.  The running maximum is a
+    distributed prefix scan: past one range, records are range-partitioned on
+    the arrival order (balanced by sampling, so a burst of arrivals cannot
+    overload one task), each range takes its own running maximum, and a small
+    table of per-range maxima supplies what came before.
+    """
+    scanned = prefix_max(records, "event_time", ARRIVAL_ORDER, out="_newest", num_ranges=num_ranges)
+    newest = F.col("_newest")
+    if earlier_max is not None:
+        newest = F.greatest(newest, F.lit(earlier_max).cast("timestamp"))
+    wm = newest - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
     return scanned.select(
         *RECORD_KEY,
         "event_time",

@@ -89,6 +89,7 @@ def _in_force_sql(rule: CompiledRule, arrival_us: str) -> str:
 # has at most this many rows; a larger table is joined by a shuffle instead.
 BROADCAST_GUARD_ROWS = 100_000
 _ALL = -1  # probe row on which the unguarded rules are evaluated
+_RECORD = -1  # code of the fan element that stands for the record itself
 
 
 def _split_rules(rules: list[CompiledRule]):
@@ -118,7 +119,7 @@ def _guard_table(spark, guarded, key_index: dict, shape_index: dict):
 
 def evaluate_rules(events: DataFrame, rules: list[CompiledRule], keep: list[str] | None = None,
                    with_errors: bool = False, with_malformed: bool = False,
-                   derived: dict | None = None, extra_keys: tuple = ()) -> DataFrame:
+                   derived: dict | None = None, extra_keys: tuple = (), with_records: bool = False) -> DataFrame:
     """(record, rule) pairs whose result is true, and error when ``with_errors``.
 
     ``events`` needs partition_id, record_offset, broker_time and content.
@@ -129,7 +130,9 @@ def evaluate_rules(events: DataFrame, rules: list[CompiledRule], keep: list[str]
     distinct record and rule version: copies of redelivered records are
     dropped, before parsing when the input is spread over the cores anyway,
     else on the (narrow) output.  With ``with_malformed``, records that are
-    not JSON objects give one row with NULL rule columns.
+    not JSON objects give one row with NULL rule columns; with
+    ``with_records``, every record does (a record row), so one pass yields
+    both per-record facts such as event time and the matched pairs.
 
     Most rules can only hold when one field equals one of a few values (an
     equality, or an AND that starts with one).  Such rules form a guard
@@ -196,12 +199,10 @@ def evaluate_rules(events: DataFrame, rules: list[CompiledRule], keep: list[str]
     # The record's probe row fans out into one row per unguarded rule code;
     # a guard row carries the code of the rule it found.  Rule ids and
     # versions of the unguarded rules are constant arrays indexed by position.
-    if unguarded:
-        fan = f"array({', '.join(f'`_c{i}`' for i in range(len(unguarded)))})"
-        ids = f"array({', '.join(str_sql(r.rule_id) for r in unguarded)})"
-        versions = f"array({', '.join(f'CAST({int(r.rule_version)} AS INT)' for r in unguarded)})"
-    else:
-        fan, ids, versions = "CAST(array() AS array<int>)", "array(CAST(NULL AS STRING))", "array(CAST(NULL AS INT))"
+    # The fan ends with a marker code (-1) that stands for the record itself.
+    fan = f"array({', '.join([f'`_c{i}`' for i in range(len(unguarded))] + [str(_RECORD)])})"
+    ids = f"array({', '.join([str_sql(r.rule_id) for r in unguarded] + ['CAST(NULL AS STRING)'])})"
+    versions = f"array({', '.join([f'CAST({int(r.rule_version)} AS INT)' for r in unguarded] + ['CAST(NULL AS INT)'])})"
     codes_of_row = F.expr(f"IF(`_p_key` = {_ALL}, {fan}, array(`_g_code`))")
     # posexplode_outer keeps Catalyst from inferring a filter on the codes
     # below the generator, which would evaluate every rule a second time.
@@ -209,10 +210,14 @@ def evaluate_rules(events: DataFrame, rules: list[CompiledRule], keep: list[str]
         *keep, "_p_key", "parsed", "_g_rule_id", "_g_rule_version",
         F.posexplode_outer(codes_of_row).alias("_pos", "_code"),
     )
-    hit = F.coalesce(F.col("_code") != 0 if with_errors else F.col("_code") == 1, F.lit(False))
+    code = F.col("_code")
+    hit = F.coalesce(((code == 1) | (code == 2)) if with_errors else (code == 1), F.lit(False))
+    record_row = F.coalesce(code == _RECORD, F.lit(False))
     wanted_rows = hit
-    if with_malformed:
-        wanted_rows = wanted_rows | (~F.col("parsed") & (F.coalesce(F.col("_pos"), F.lit(0)) == 0))
+    if with_records:
+        wanted_rows = wanted_rows | record_row
+    elif with_malformed:
+        wanted_rows = wanted_rows | (record_row & ~F.col("parsed"))
     from_fan = F.col("_p_key") == _ALL
     rule_id = F.when(hit, F.when(from_fan, F.expr(f"element_at({ids}, `_pos` + 1)")).otherwise(F.col("_g_rule_id")))
     rule_version = F.when(
@@ -229,7 +234,8 @@ def evaluate_rules(events: DataFrame, rules: list[CompiledRule], keep: list[str]
     return ev.distinct(out)
 
 
-def _event_time(ev: EventFields) -> Column:
+def event_time_column(ev: EventFields) -> Column:
+    """Event time of a parsed record (for ``derived`` columns of :func:`evaluate_rules`)."""
     return event_time_of(ev(TIMESTAMP_KEY), F.col("broker_time"))[0]
 
 
@@ -248,7 +254,7 @@ def build_alerts(events: DataFrame, rules: list[CompiledRule], matched_time: Col
     matched_time = F.current_timestamp() if matched_time is None else matched_time
     source = F.lit(None).cast("string") if source is None else source
     cols = RECORD_KEY + ["broker_time", "content"]
-    pairs = evaluate_rules(events.select(*cols), rules, keep=cols, derived={"event_time": _event_time})
+    pairs = evaluate_rules(events.select(*cols), rules, keep=cols, derived={"event_time": event_time_column})
     return pairs.select(
         *RECORD_KEY,
         utc_text(F.col("event_time")).alias("event_time_text"),
@@ -273,3 +279,31 @@ def quarantine_events(events: DataFrame, rules: list[CompiledRule]) -> DataFrame
         F.when(F.col("parsed"), F.lit(EVALUATION)).otherwise(F.lit(MALFORMED)).alias("reason"),
         "content",
     )
+
+
+def staged_outcomes(events: DataFrame, rules) -> DataFrame:
+    """One evaluation pass: a row per record (rule columns NULL) and every true or failed pair.
+
+    The record text is kept on pairs and on malformed records only, so the
+    staged table stays narrow for the records that parse.
+    """
+    cols = RECORD_KEY + ["broker_time", "content"]
+    out = evaluate_rules(
+        events.select(*cols), rules, keep=cols, with_errors=True, with_records=True,
+        derived={"event_time": event_time_column},
+    )
+    needs_text = F.col("rule_id").isNotNull() | ~F.col("parsed")
+    return out.withColumn("content", F.when(needs_text, F.col("content")))
+
+
+def quarantine_rows(staged: DataFrame) -> DataFrame:
+    """Malformed records and failed (record, rule) evaluations from staged outcomes."""
+    malformed = F.col("rule_id").isNull() & ~F.col("parsed")
+    failed = F.col("rule_id").isNotNull() & F.col("result").isNull()
+    return staged.where(malformed | failed).select(
+        *RECORD_KEY,
+        "rule_id",
+        "rule_version",
+        F.when(F.col("parsed"), F.lit(EVALUATION)).otherwise(F.lit(MALFORMED)).alias("reason"),
+        "content",
+    )

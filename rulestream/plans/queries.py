@@ -200,8 +200,7 @@ def quarantine(spark: SparkSession, base: str) -> DataFrame:
 def late_event_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Alerts raised by records that arrived behind the event-time watermark."""
     t = Tables(spark, base)
-    pairs = match_rules(t.event_log, t.rules_asof())
-    return audit.late_event_alerts(pairs, events.event_watermark(t.event_log))
+    return audit.late_event_alerts(t.event_log, t.rules_asof())
 
 
 def rule_change_impact(spark: SparkSession, base: str) -> DataFrame:
