@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rulestream.session import parallelism_for, work_root
+from rulestream.session import materialize, parallelism_for
 
 
 # Rows per scan range are bounded by size: a range holds about this many bytes.
@@ -29,11 +29,11 @@ def _ranges(df: DataFrame, keys: list[str], order: list[str], n: int) -> DataFra
     """Cut the rows into ``n`` contiguous ranges of (keys, order), balanced by sampling.
 
     Range partitioning first runs a sampling job over its input, and the scan
-    then reads the input again, so the (narrow) input is checkpointed first:
-    whatever produced it, such as parsing every event, runs only once.
+    then reads the input again, so the (narrow) input is written as a table
+    first: whatever produced it, such as parsing every event, runs only once.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint().repartitionByRange(n, *keys, *order).withColumn("_chunk", F.spark_partition_id())
+    written = materialize(df, "ordered-scan-input")
+    return written.repartitionByRange(n, *keys, *order).withColumn("_chunk", F.spark_partition_id())
 
 
 def prefix_max(df: DataFrame, value: str, order: list[str], keys: list[str] | None = None,

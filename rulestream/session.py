@@ -75,3 +75,14 @@ def parallelism_for(df, bytes_per_task: int, most: int) -> int:
     if size is None:
         return most
     return max(1, min(most, -(-size // bytes_per_task)))
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a parquet table in a fresh folder of the work root and read it back.
+
+    Cuts the lineage like a checkpoint, in a columnar format: later readers
+    scan only the columns they use.  The folder is new for every call.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
