@@ -79,12 +79,6 @@ def float32_sql(text_sql: str) -> str:
     return f"(CASE WHEN {text_sql} RLIKE {str_sql(FLOAT_TEXT)} THEN CAST(try_cast({bare} AS FLOAT) AS DOUBLE) END)"
 
 
-def float32_of(text: Column) -> Column:
-    """Column form of :func:`float32_sql`."""
-    bare = F.regexp_replace(text, _EDGE_SPACE, "")
-    return F.when(text.rlike(FLOAT_TEXT), bare.try_cast("float").cast("double"))
-
-
 TRUE, FALSE, ERROR = 1, 0, 2
 
 

@@ -190,6 +190,3 @@ class RowFields:
         for key in self.numeric:
             df = df.withColumn(self.number_sql(key).strip("`"), F.expr(float32_sql(self.text_sql(key))))
         return df
-
-    def helper_columns(self) -> list[str]:
-        return [self.text_sql(k).strip("`") for k in self.keys] + [self.number_sql(k).strip("`") for k in self.numeric]
