@@ -36,14 +36,18 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for tables the jobs write and for lineage cuts.
 
     Uses the folder the cluster names in ``spark.checkpoint.dir`` (or the
-    context's checkpoint folder).  Only when neither is set, as in a local test
-    session, a fresh local folder is made and registered as checkpoint folder.
+    context's checkpoint folder).  Only when neither is set in a local-mode
+    session, as in tests, a fresh local folder is made and registered as
+    checkpoint folder; a cluster session without the setting is an error,
+    since executors cannot share a machine-local folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="rulestream-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
         spark.sparkContext.setCheckpointDir(root)
