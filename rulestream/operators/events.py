@@ -88,3 +88,24 @@ def watermark_of(records: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECOND
         wm.alias("watermark"),
         F.coalesce(F.col("event_time") <= wm, F.lit(False)).alias("late"),
     )
+
+
+# Reference SQL (DuckDB dialect) for event_time: DuckDB's JSON functions decode
+# strings and keep the first of two equal keys, as the engine's field texts do.
+EVENT_TIME_SQL = r"""
+WITH r AS (SELECT DISTINCT partition_id, record_offset, broker_time, content FROM event_log),
+t AS (
+    SELECT partition_id, record_offset, broker_time,
+           CASE WHEN CASE WHEN json_valid(content) THEN json_type(content::JSON) END = 'OBJECT'
+                THEN json_extract_string(content, '$."@timestamp"') END AS ts_text
+    FROM r),
+p AS (
+    SELECT *, CASE WHEN regexp_full_match(ts_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?Z')
+              THEN try_strptime(substr(ts_text, 1, 19) || '.' || rpad(coalesce(regexp_extract(ts_text, '[.]([0-9]{1,3})', 1), ''), 3, '0'),
+                                '%Y-%m-%dT%H:%M:%S.%g') END AS parsed_ts
+    FROM t)
+SELECT partition_id, record_offset,
+       coalesce(timezone('UTC', parsed_ts), date_trunc('millisecond', broker_time)) AS event_time,
+       parsed_ts IS NULL AS fallback
+FROM p
+"""
