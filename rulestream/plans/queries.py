@@ -266,7 +266,7 @@ def replay_alerts(spark: SparkSession, base: str) -> DataFrame:
     from rulestream.plans.replay import replay
 
     t = Tables(spark, base)
-    return replay(t.event_log, t.control_log, t.rule_state, _job_dir(spark, "replay", base))
+    return replay(t.event_log, t.control_log, t.rule_state, _job_dir(spark, "replay", base), table=t.rules)
 
 
 def resume_alerting(spark: SparkSession, base: str) -> DataFrame:
