@@ -13,16 +13,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rulestream.session import materialize, parallelism_for
+from rulestream.session import estimated_bytes, materialize, parallelism_for
 
 
 # Rows per scan range are bounded by size: a range holds about this many bytes.
 BYTES_PER_RANGE = 64 * 1024 * 1024
 
 
+# Upper bound on ranges, so the per-range table stays small.
+MAX_RANGES = 1_000_000
+
+
 def _range_count(df: DataFrame, num_ranges: int | None) -> int:
-    most = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return num_ranges or parallelism_for(df, BYTES_PER_RANGE, most)
+    """Ranges of about BYTES_PER_RANGE each, by size alone: a large input gets as many as it needs.
+
+    Without a size estimate, the session's shuffle partition count is used.
+    """
+    if num_ranges:
+        return num_ranges
+    if estimated_bytes(df) is None:
+        return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return parallelism_for(df, BYTES_PER_RANGE, MAX_RANGES)
 
 
 def _ranges(df: DataFrame, keys: list[str], order: list[str], n: int) -> DataFrame:
