@@ -34,3 +34,23 @@ def test_positions_are_a_partial_aggregate(spark):
     plan = plan_text(q.committed_positions(spark, data_dir("sf0.001")))
     assert "Aggregate" in plan
     assert "Window" not in plan
+
+
+def test_guard_table_past_the_broadcast_bound(spark, monkeypatch):
+    """Past the size bound the guard table is joined by a shuffle; the pairs stay the same."""
+    from rulestream.operators import matching
+
+    t = Tables(spark, data_dir("sf0.001"))
+    rules = t.rules_asof()
+    events = t.event_log.select("partition_id", "record_offset", "broker_time", "content")
+    broadcast = {tuple(r) for r in evaluate_rules(events, rules, with_errors=True).collect()}
+    monkeypatch.setattr(matching, "BROADCAST_GUARD_ROWS", 1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled_df = evaluate_rules(events, rules, with_errors=True)
+        plan = plan_text(shuffled_df)
+        shuffled = {tuple(r) for r in shuffled_df.collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" not in plan
+    assert shuffled == broadcast
