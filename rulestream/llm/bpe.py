@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 REMEMBERED_WORDS = 400_000
 NO_MERGE = 1 << 60
 _BATCH_BYTES = 8 << 20
+#: Control characters that Python's ``split`` takes for white space and Unicode doesn't.
+_SEPARATORS = regex.compile("[\x1c-\x1f]")
 
 
 def read_definition(path: str | None = None) -> str:
@@ -38,6 +40,14 @@ def _byte_letters() -> list[str]:
     return [chr(b if b in plain else next(other)) for b in range(256)]
 
 
+def _remember(known: dict[str, bytes], word: str, ids: bytes) -> bytes:
+    if len(word) < 64:
+        if len(known) >= REMEMBERED_WORDS:
+            known.clear()
+        known[word] = ids
+    return ids
+
+
 class Codec:
     """Encoder and decoder for word-level byte-pair vocabularies: lower-cased, white space dropped, ends of words marked."""
 
@@ -54,29 +64,32 @@ class Codec:
         self.words = regex.compile(split.replace(r"\s", r"\p{White_Space}"))
         self.letters = _byte_letters()
         self.known: dict[str, bytes] = {}
+        self.runs: dict[str, bytes] = {}
 
     def merge(self, parts: list[str]) -> list[str]:
         """Merge the parts of one word by rank, smallest first and leftmost among equals."""
-        ranks = [self.ranks.get(pair, NO_MERGE) for pair in zip(parts, parts[1:])]
+        rank = self.ranks.get
+        ranks = [rank(pair, NO_MERGE) for pair in zip(parts, parts[1:])]
         while ranks and (least := min(ranks)) < NO_MERGE:
             i = ranks.index(least)
             parts[i] += parts.pop(i + 1)
             del ranks[i]
             if i < len(ranks):
-                ranks[i] = self.ranks.get((parts[i], parts[i + 1]), NO_MERGE)
+                ranks[i] = rank((parts[i], parts[i + 1]), NO_MERGE)
             if i:
-                ranks[i - 1] = self.ranks.get((parts[i - 1], parts[i]), NO_MERGE)
+                ranks[i - 1] = rank((parts[i - 1], parts[i]), NO_MERGE)
         return parts
 
     def word(self, word: str) -> bytes:
         """Ids of one word as little-endian 32-bit integers."""
         parts = [self.letters[b] for b in word.encode("utf-8")]
         parts[-1] += self.suffix
-        return np.array([self.ids[p] for p in self.merge(parts)], "<u4").tobytes()
+        return b"".join([self.ids[p].to_bytes(4, "little") for p in self.merge(parts)])
 
-    def encode(self, text: str) -> bytes:
+    def _run(self, run: str) -> bytes:
+        """Ids of a run of characters without white space."""
         out = []
-        for piece in self.at_special.split(text) if self.at_special and "<|" in text else (text,):
+        for piece in self.at_special.split(run) if self.at_special else (run,):
             if piece in self.special:
                 out.append(self.special[piece].to_bytes(4, "little"))
                 continue
@@ -84,15 +97,15 @@ class Codec:
                 piece = unicodedata.normalize("NFC", piece).replace("Σ", "σ")
             for word in self.words.findall(piece.lower()):
                 ids = self.known.get(word)
-                if ids is None:
-                    ids = self.word(word)
-                    if len(word) < 64:
-                        if len(self.known) >= REMEMBERED_WORDS:
-                            self.known.clear()
-                        self.known[word] = ids
-                out.append(ids)
+                out.append(_remember(self.known, word, self.word(word)) if ids is None else ids)
         return b"".join(out)
 
+    def encode(self, text: str) -> bytes:
+        """Ids of a text as little-endian 32-bit integers; no token spans white space."""
+        runs = regex.split(r"\p{White_Space}+", text) if _SEPARATORS.search(text) else text.split()
+        get, runs_known = self.runs.get, self.runs
+        return b"".join([get(run) or _remember(runs_known, run, self._run(run)) for run in runs])
+
     def decode(self, ids: bytes) -> str:
         return " ".join(map(self.names.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
