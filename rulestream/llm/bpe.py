@@ -20,7 +20,9 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-REMEMBERED_WORDS = 400_000
+from rulestream.llm.words import in_small_batches
+
+REMEMBERED_WORDS = 150_000
 NO_MERGE = 1 << 60
 _BATCH_BYTES = 8 << 20
 #: Control characters that Python's ``split`` takes for white space and Unicode doesn't.
@@ -144,7 +146,7 @@ def encoded(docs: DataFrame, definition: str) -> DataFrame:
                     [pa.array([i.as_py() for i, _ in part], pa.int64()), pa.array([len(b) // 4 for b in ids], pa.int64()),
                      pa.array(ids, pa.binary())], ["doc_id", "n_tokens", "ids"],
                 )
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids binary")
+    return in_small_batches(docs).select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids binary")
 
 
 def decoded(tokens: DataFrame, definition: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulestream.llm.components import connected_components
-from rulestream.llm.words import chunks, list_column, mix, shingle_sets
+from rulestream.llm.words import chunks, in_small_batches, list_column, mix, shingle_sets
 from rulestream.session import materialize
 
 LANES = 40
@@ -74,7 +74,7 @@ def _index_keys(lanes: np.ndarray, distance: int) -> np.ndarray:
 def _describe(width: int, distance: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in chunks(batch.column("text").to_pylist()):
+            for first, texts in chunks(batch.column("text")):
                 owner, values = shingle_sets(texts, width)
                 n = len(texts)
                 lanes = _signatures(owner, values, n)
@@ -134,7 +134,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, share: int = 80) -> DataFra
     without a doc_id are kept, with a null component.
     """
     distance = signature_distance(share / 100)
-    texts = docs.select("doc_id", "text")
+    texts = in_small_batches(docs).select("doc_id", "text")
     described = materialize(
         texts.mapInArrow(
             _describe(width, distance),

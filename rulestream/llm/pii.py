@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rulestream.llm.words import in_small_batches
+
 DIGITS, UPPER_ALNUM, HEX = "0123456789", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789abcdef"
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 #: Vowels and consonants by script; a letter of a name is replaced within its group.
@@ -194,7 +196,7 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     columns, repeated rows and null ids pass through unchanged.
     """
     others = [c for c in docs.columns if c not in ("text", "n_replaced")]
-    packed = docs.select(F.struct(*others).alias("row"), "text")
+    packed = in_small_batches(docs).select(F.struct(*others).alias("row"), "text")
     kind = packed.schema["row"].dataType.simpleString()
     done = packed.mapInArrow(_replace(key.encode()), f"row {kind}, text string, n_replaced int")
     columns = [F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c != "n_replaced"]

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulestream.llm.words import Words, chunks, list_column
+from rulestream.llm.words import Words, chunks, in_small_batches, list_column
 
 FEATURES = (
     "log_words", "word_bytes", "new_words", "repeated_words", "line_bytes", "capitals", "digits", "marks", "odd_marks",
@@ -177,7 +177,7 @@ def fit_additive(x: np.ndarray, y: np.ndarray, rounds: int = 200, pair_rounds: i
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, texts in chunks(batch.column("text").to_pylist()):
+        for first, texts in chunks(batch.column("text")):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("quality").slice(first, len(texts)), list_column(text_features(texts))], ["quality", "features"]
             )
@@ -189,7 +189,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
         labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", F.col("quality").cast("int").alias("quality"))
         .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample_rows)
     )
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("quality", "text")
+    sample = in_small_batches(docs).select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("quality", "text")
     rows = sample.mapInArrow(_measure, "quality int, features array<double>").toArrow()
     x = np.array(rows.column("features").to_pylist(), float).reshape(-1, len(FEATURES))
     y = rows.column("quality").to_numpy().astype(float)
@@ -201,8 +201,8 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher is better) for every row; null and empty texts score as texts without words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in chunks(batch.column("text").to_pylist()):
+            for first, texts in chunks(batch.column("text")):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, len(texts)), pa.array(model.score(text_features(texts)))], ["doc_id", "score"]
                 )
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
+    return in_small_batches(docs).select("doc_id", "text").mapInArrow(run, "doc_id long, score double")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from rulestream.llm.suffixes import SEPARATOR, repeated_starts
-from rulestream.llm.words import chunks, mix
+from rulestream.llm.words import chunks, in_small_batches, mix
 from rulestream.session import materialize
 
 WIDTH, ANCHOR = 400, 32
@@ -51,7 +51,7 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of windows with one anchor: where they start in their text, and a hash of the text they cover."""
     place = np.uint64((1 << 24) - 1)
     for batch in batches:
-        for first, texts in chunks(batch.column("text").to_pylist()):
+        for first, texts in chunks(batch.column("text")):
             data = np.frombuffer(b"".join(texts), np.uint8)
             ends = np.cumsum([len(t) for t in texts])
             if len(data) < WIDTH:
@@ -198,7 +198,7 @@ def without_repeats(docs: DataFrame, most_segments: int = MOST_SEGMENTS) -> Data
     every row.  All occurrences go, the first one too.  Null texts count as
     empty; repeated rows are documents of their own, so long ones lose all.
     """
-    texts = docs.select("doc_id", "text", F.xxhash64("text", F.octet_length("text")).alias("text_key"))
+    texts = in_small_batches(docs).select("doc_id", "text", F.xxhash64("text", F.octet_length("text")).alias("text_key"))
     source = texts.where(F.octet_length("text") >= WIDTH)
     runs = materialize(
         source.mapInArrow(_segments, "doc_id long, text_key long, start long, windows long, anchor long, shift long, content long"), "segments",

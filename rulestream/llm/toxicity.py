@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulestream.llm.words import Words, chunks
+from rulestream.llm.words import Words, chunks, in_small_batches
 
 STARTS = (4, 5, 6)
 SAMPLE_ROWS = 20_000
@@ -61,7 +61,7 @@ def _word_features(texts: list[bytes], among: np.ndarray | None = None) -> tuple
 def _feature_lists(among: np.ndarray | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in chunks(batch.column("text").to_pylist()):
+            for first, texts in chunks(batch.column("text")):
                 owner, values = _word_features(texts, among)
                 cut = np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -117,7 +117,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
         labels.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(sample_rows)
     )
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text")
+    sample = in_small_batches(docs).select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text")
     schema = "toxic int, features array<bigint>"
     seen = sample.mapInArrow(_feature_lists(None), schema).select("toxic", F.explode("features").alias("feature"))
     n_toxic, n_clean = (sum(r[1] for r in chosen.groupBy("toxic").count().collect() if (r[0] == 1) == t) for t in (True, False))
@@ -142,19 +142,20 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
 
 
 def _score(model: SeverityModel):
+    """Severity of each text; the first column, which may hold the text as a field, is handed back."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in chunks(batch.column("text").to_pylist()):
+            kept = batch.column(0)
+            for first, texts in chunks(batch.column("text") if "text" in batch.schema.names else kept.field("text")):
                 n = len(texts)
                 level = np.zeros(n)
                 if len(model.features):
                     owner, values = _word_features(texts, model.features)
                     level = np.bincount(owner, model.weights[np.searchsorted(model.features, values)], n)
                 reached = 1 / (1 + np.exp(np.clip(model.thresholds[None, :] - level[:, None], -40, 40)))
-                columns = [c.slice(first, n) for c in batch.columns]
                 yield pa.RecordBatch.from_arrays(
-                    [*columns, pa.array(reached.sum(1)), pa.array(reached[:, 0] >= 0.5)],
-                    [*batch.schema.names, "severity", "is_toxic"],
+                    [kept.slice(first, n), pa.array(reached.sum(1)), pa.array(reached[:, 0] >= 0.5)],
+                    [batch.schema.names[0], "severity", "is_toxic"],
                 )
     return run
 
@@ -165,14 +166,13 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     One row per input row.  Null and empty texts have no features and score as
     clean; repeated rows and null ids are scored like any other.
     """
-    narrow = docs.select("doc_id", "text")
-    scored = narrow.mapInArrow(_score(model), "doc_id long, text string, severity double, is_toxic boolean")
-    return scored.select("doc_id", "severity", "is_toxic")
+    narrow = in_small_batches(docs).select("doc_id", "text")
+    return narrow.mapInArrow(_score(model), "doc_id long, severity double, is_toxic boolean")
 
 
 def without_toxic(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """The rows of ``docs`` whose text isn't toxic, with all their columns."""
-    packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    packed = in_small_batches(docs).select(F.struct("*").alias("row"))
     kind = packed.schema["row"].dataType.simpleString()
-    scored = packed.mapInArrow(_score(model), f"doc_id long, text string, row {kind}, severity double, is_toxic boolean")
+    scored = packed.mapInArrow(_score(model), f"row {kind}, severity double, is_toxic boolean")
     return scored.where("not is_toxic").select("row.*")

@@ -12,8 +12,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 CHUNK_BYTES = 1 << 20
+BATCH_ROWS = 1_000
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -81,11 +83,17 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
-def chunks(texts, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """Hand rows to Python ``BATCH_ROWS`` at a time from now on, so that long texts don't fill a worker's memory."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    return df
+
+
+def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
     """Cut a column of texts (null: empty) into runs of about ``limit`` bytes: (index of the first, UTF-8 texts)."""
     first, size, held = 0, 0, []
-    for i, text in enumerate(texts):
-        raw = text.encode("utf-8", "surrogatepass") if isinstance(text, str) else b""
+    for i, raw in enumerate(texts.cast(pa.binary())):
+        raw = raw.as_py() or b""
         if held and size + len(raw) > limit:
             yield first, held
             first, size, held = i, 0, []
