@@ -8,9 +8,9 @@ that a pair within that distance has a chunk with at most one differing lane.
 Every chunk is therefore indexed once per lane with that lane left out, and two
 signatures within the distance always share one of these keys.
 
-Documents that share a key are compared with the smallest document of that key
-only; what stays apart after joining those links is compared in a second pass,
-and only across the groups found so far.  All links are confirmed on the full
+Documents that share a key are first compared with the smallest document of
+that key only.  What these links leave outside the key's largest group is then
+compared with all its other documents, in blocks that list links, not pairs.  All links are confirmed on the full
 shingle sets.
 """
 
@@ -25,11 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulestream.llm.components import connected_components
+from rulestream.llm.vectors import matrix
 from rulestream.llm.words import chunks, in_small_batches, list_column, mix, shingle_sets
 from rulestream.session import materialize
 
 LANES = 40
 MISS = 1e-4
+BLOCK = 1_024
 
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 63, LANES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -121,6 +123,81 @@ def _linked(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: int,
     return both.select("a", "b", "text_a", "text_b").mapInArrow(_confirm(width, share), "a long, b long")
 
 
+def _first_slot(one: np.ndarray, others: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For one signature and each of some others, the first lane to leave out so that the rest of its chunk agrees."""
+    differ = others != one
+    count = np.add.reduceat(differ, bounds[:-1], axis=1, dtype=np.int64)
+    chunk = (count <= 1).argmax(axis=1)
+    lanes = np.arange(LANES)
+    inside = (lanes >= bounds[chunk][:, None]) & (lanes < bounds[chunk + 1][:, None])
+    odd_one = (differ & inside).argmax(axis=1)
+    slot = np.where(count[np.arange(len(others)), chunk] == 1, odd_one, bounds[chunk])
+    return np.where((count <= 1).any(axis=1), slot, -1)
+
+
+def _compare_block(width: int, share: int, distance: int):
+    """Links between the documents that ask and all others of one block.
+
+    Two documents may share many keys; they are compared under the first only.
+    """
+    bounds = _chunk_bounds(distance)
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        asks, ids, group = (table.column(c).to_numpy() for c in ("asks", "doc_id", "component"))
+        slot, lanes = table.column("slot")[0].as_py(), matrix(table.column("lanes"))
+        here, wanted = np.flatnonzero(~asks), []
+        for i in np.flatnonzero(asks):
+            near = here[(group[here] != group[i]) & ((lanes[here] != lanes[i]).sum(axis=1) <= distance)]
+            near = near[_first_slot(lanes[i], lanes[near], bounds) == slot] if len(near) else near
+            if len(near):
+                wanted.append((i, near))
+        links = []
+        if wanted:
+            used = np.unique(np.concatenate([x for i, near in wanted for x in ([i], near)]))
+            parts = [(first, *shingle_sets(texts, width)) for first, texts in chunks(table.column("text").combine_chunks().take(pa.array(used)))]
+            owner = np.concatenate([first + o for first, o, _ in parts])
+            _, value = np.unique(np.concatenate([v for _, _, v in parts]), return_inverse=True)
+            cut = np.searchsorted(owner, np.arange(len(used) + 1))
+            size, hit = np.diff(cut), np.zeros(value.max(initial=0) + 1, np.int64)
+            for i, near in wanted:
+                x, y = np.searchsorted(used, i), np.searchsorted(used, near)
+                hit[value[cut[x] : cut[x + 1]]] = 1
+                places = np.repeat(cut[y] - np.r_[0, np.cumsum(size[y])[:-1]], size[y]) + np.arange(size[y].sum())
+                both = np.bincount(np.repeat(np.arange(len(y)), size[y]), hit[value[places]], len(y))
+                hit[value[cut[x] : cut[x + 1]]] = 0
+                links += [(ids[i], ids[j]) for j in near[100 * both >= share * (size[x] + size[y] - both)]]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+    return run
+
+
+def _across(placed: DataFrame, classes: DataFrame, texts: DataFrame, width: int, share: int, distance: int) -> DataFrame:
+    """Links between documents of one key that are still in different groups.
+
+    Documents of the key's largest group stay in one block each; all others
+    visit every block.
+    """
+    keys = placed.groupBy("key").agg(F.mode("component").alias("main"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    members = placed.join(keys, "key").withColumn("own", F.expr("cast(pmod(xxhash64(doc_id), blocks) as int)"))
+    stay = members.withColumn("asks", F.lit(False)).withColumn("block", F.col("own"))
+    visit = members.where("component <> main").withColumn("asks", F.lit(True)).withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)")))
+    rows = stay.unionByName(visit).select("key", "slot", "block", "asks", "component", "doc_id")
+    return (
+        rows.join(classes.select("doc_id", "lanes"), "doc_id").join(texts, "doc_id")
+        .groupBy("key", "block").applyInArrow(_compare_block(width, share, distance), "a long, b long")
+    )
+
+
+def _apart(index: DataFrame, links: DataFrame) -> DataFrame:
+    """The members of keys that the links so far leave in several groups: ``key``, ``slot``, ``doc_id``, ``component``."""
+    groups = connected_components(links)
+    placed = index.join(groups, index.doc_id == groups.id, "left").select(
+        "key", "slot", "doc_id", F.coalesce("component_id", "doc_id").alias("component")
+    )
+    several = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
+    return materialize(placed.join(several, "key", "left_semi"), "apart")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, share: int = 80) -> DataFrame:
     """Group documents whose word-shingle sets have a Jaccard similarity of ``share`` percent or more.
 
@@ -152,24 +229,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, share: int = 80) -> DataFra
     )
     held = texts.where("text is not null")
 
-    index = classes.select("doc_id", F.explode("keys").alias("key"))
+    index = classes.select("doc_id", F.posexplode("keys").alias("slot", "key"))
     shared = index.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")).where("pivot < last")
     index = materialize(index.join(shared.select("key", "pivot"), "key"), "shared-keys")
     stars = index.where("doc_id <> pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct()
     links = materialize(_linked(stars, classes, held, width, share, distance), "links")
 
-    groups = connected_components(links)
-    placed = index.join(groups, index.doc_id == groups.id, "left").select(
-        "key", "doc_id", "pivot", F.coalesce("component_id", "doc_id").alias("component")
-    )
-    apart = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    placed = materialize(placed.join(apart, "key", "left_semi"), "apart")
-    x, y = placed.alias("x"), placed.alias("y")
-    across = (
-        x.join(y, F.expr("x.key = y.key and x.component < y.component and x.doc_id <> x.pivot and y.doc_id <> y.pivot"))
-        .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-    )
-    more = _linked(across, classes, held, width, share, distance)
+    more = materialize(_across(_apart(index, links), classes, held, width, share, distance), "links")
     found = connected_components(links.unionByName(more).unionByName(same))
     return (
         described.join(found, described.doc_id == found.id, "left")
