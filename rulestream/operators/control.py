@@ -190,12 +190,12 @@ def stored_versions(history: DataFrame, snapshot_checked: DataFrame) -> DataFram
         "condition",
     )
     versions = snap.unionByName(applied)
-    return next_value(versions, "valid_from", ["valid_from", "rule_version"], keys=["rule_id"], out="valid_to")
+    return next_value(versions, "valid_from", ["rule_version", "valid_from"], keys=["rule_id"], out="valid_to")
 
 
 def active_rules(versions: DataFrame) -> DataFrame:
-    """The rule map after all messages: each id's last stored version."""
-    best = F.max_by(F.struct("rule_version", "origin", "valid", "condition"), F.struct("valid_from", "rule_version"))
+    """The rule map after all messages: each id's highest stored version."""
+    best = F.max_by(F.struct("rule_version", "origin", "valid", "condition"), F.struct("rule_version", "valid_from"))
     return versions.groupBy("rule_id").agg(best.alias("_r")).select("rule_id", "_r.*")
 
 

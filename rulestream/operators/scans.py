@@ -39,12 +39,24 @@ def _range_count(df: DataFrame, num_ranges: int | None) -> int:
 def _ranges(df: DataFrame, keys: list[str], order: list[str], n: int) -> DataFrame:
     """Cut the rows into ``n`` contiguous ranges of (keys, order), balanced by sampling.
 
-    Range partitioning first runs a sampling job over its input, and the scan
-    then reads the input again, so the (narrow) input is written as a table
-    first: whatever produced it, such as parsing every event, runs only once.
+    Range bounds are sampled anew whenever the partitioning is planned, so the
+    rows are written with their range numbers before anything reads those.
     """
+    ranged = df.repartitionByRange(n, *keys, *order).withColumn("_chunk", F.spark_partition_id())
+    return materialize(ranged, "ordered-scan-ranges")
+
+
+def _measured(df: DataFrame, num_ranges: int | None) -> tuple[DataFrame, int]:
+    """``df`` and its range count.
+
+    Estimates for joins can be far too high.  An input that may need several
+    ranges is therefore written first, and counted by what was written.
+    """
+    n = _range_count(df, num_ranges)
+    if n == 1:
+        return df, n
     written = materialize(df, "ordered-scan-input")
-    return written.repartitionByRange(n, *keys, *order).withColumn("_chunk", F.spark_partition_id())
+    return written, _range_count(written, num_ranges)
 
 
 def prefix_max(df: DataFrame, value: str, order: list[str], keys: list[str] | None = None,
@@ -55,7 +67,7 @@ def prefix_max(df: DataFrame, value: str, order: list[str], keys: list[str] | No
     scanned with a plain window.
     """
     keys = list(keys or [])
-    n = _range_count(df, num_ranges)
+    df, n = _measured(df, num_ranges)
     if n == 1:
         earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         return df.withColumn(out, F.max(value).over(earlier))
@@ -79,7 +91,7 @@ def next_value(df: DataFrame, value: str, order: list[str], keys: list[str] | No
     An input small enough for one range is scanned with a plain window.
     """
     keys = list(keys or [])
-    n = _range_count(df, num_ranges)
+    df, n = _measured(df, num_ranges)
     if n == 1:
         return df.withColumn(out, F.lead(value).over(Window.partitionBy(*keys).orderBy(*order)))
     ranged = _ranges(df, keys, order, n)

@@ -118,6 +118,12 @@ def ingest_events(events: DataFrame) -> DataFrame:
     )
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Asks the file system that holds ``path``; tables may be folders named like files."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(where).isDirectory()
+
+
 def stream_topic(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """Read a topic table as a stream of records with a fixed schema.
 
@@ -128,7 +134,7 @@ def stream_topic(spark: SparkSession, path: str, schema: StructType, max_files:
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if path.endswith(".parquet"):
+    if not _is_folder(spark, path):
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).load(folder)
     return reader.load(path)
