@@ -9,6 +9,7 @@ it has encoded lately.
 
 from __future__ import annotations
 
+import heapq
 import json
 import os
 import unicodedata
@@ -24,6 +25,7 @@ from rulestream.llm.words import in_small_batches
 
 REMEMBERED_WORDS = 150_000
 NO_MERGE = 1 << 60
+SHORT_WORD = 100
 _BATCH_BYTES = 8 << 20
 #: Control characters that Python's ``split`` takes for white space and Unicode doesn't.
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
@@ -70,6 +72,8 @@ class Codec:
 
     def merge(self, parts: list[str]) -> list[str]:
         """Merge the parts of one word by rank, smallest first and leftmost among equals."""
+        if len(parts) > SHORT_WORD:
+            return self.merge_long(parts)
         rank = self.ranks.get
         ranks = [rank(pair, NO_MERGE) for pair in zip(parts, parts[1:])]
         while ranks and (least := min(ranks)) < NO_MERGE:
@@ -82,6 +86,25 @@ class Codec:
                 ranks[i - 1] = rank((parts[i - 1], parts[i]), NO_MERGE)
         return parts
 
+    def merge_long(self, parts: list[str]) -> list[str]:
+        """The same merges with the ranks in a heap, since scanning a long word for each merge takes too long."""
+        after, before = [*range(1, len(parts)), -1], [*range(-1, len(parts) - 1)]
+        heap = [(r, i) for i, pair in enumerate(zip(parts, parts[1:])) if (r := self.ranks.get(pair)) is not None]
+        heapq.heapify(heap)
+        while heap:
+            rank, i = heapq.heappop(heap)
+            j = after[i]
+            if not parts[i] or j < 0 or self.ranks.get((parts[i], parts[j])) != rank:
+                continue
+            parts[i], parts[j] = parts[i] + parts[j], ""
+            after[i] = after[j]
+            if after[i] >= 0:
+                before[after[i]] = i
+            for k in (before[i], i):
+                if k >= 0 and after[k] >= 0 and (r := self.ranks.get((parts[k], parts[after[k]]))) is not None:
+                    heapq.heappush(heap, (r, k))
+        return [p for p in parts if p]
+
     def word(self, word: str) -> bytes:
         """Ids of one word as little-endian 32-bit integers."""
         parts = [self.letters[b] for b in word.encode("utf-8")]

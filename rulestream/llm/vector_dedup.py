@@ -85,14 +85,13 @@ def _coded(trees: range):
 def _started(rows: DataFrame, trees: range, floor: float) -> DataFrame:
     """Edges between vectors that are close in the order of one of the trees' codes."""
     sizes = [r[0] for r in rows.select("size").distinct().collect()]
-    edges = None
+    edges = rows.sparkSession.createDataFrame([], "a long, b long, cosine double")
     for size in sizes:
         coded = rows.where(F.col("size") == size).select("vec_id", "embedding").mapInArrow(
             _coded(trees), "vec_id long, embedding array<double>, tree long, code long"
         )
         placed = coded.repartitionByRange("tree", "code", "vec_id").sortWithinPartitions("tree", "code", "vec_id")
-        found = placed.mapInArrow(_in_order(floor, NEIGHBOURS), "a long, b long, cosine double")
-        edges = found if edges is None else edges.unionByName(found)
+        edges = edges.unionByName(placed.mapInArrow(_in_order(floor, NEIGHBOURS), "a long, b long, cosine double"))
     return edges
 
 
