@@ -311,3 +311,9 @@ def customer_alert_volume(spark: SparkSession, base: str) -> DataFrame:
     """Alerts and alerting records per customer and arrival hour, over the replay matching."""
     t = Tables(spark, base)
     return audit.customer_alert_volume(t.event_log, t.rules_asof())
+
+
+def rule_activation_latency(spark: SparkSession, base: str) -> DataFrame:
+    """Time from the arrival of each applied rule change to the first record it alerts on."""
+    t = Tables(spark, base)
+    return audit.rule_activation_latency(t.event_log, t.rules.versions, t.rules_asof())

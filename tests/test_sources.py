@@ -27,3 +27,5 @@ def test_starting_offsets(spark):
     want = {str(r["partition_id"]): r["committed_offset"] for r in positions.collect()
             if r["group_id"] == "alerting" and r["topic"] == "event-feed"}
     assert offsets == {"event-feed": want}
+    every = json.loads(starting_offsets(positions, "alerting", "event-feed", partitions=1_000))["event-feed"]
+    assert every == {str(p): want.get(str(p), -1) for p in range(1_000)}
