@@ -184,6 +184,21 @@ def guard_of(tree):
     return None
 
 
+def beyond_guard(tree):
+    """What is left to evaluate once the key's text is known to be among the values of :func:`guard_of`.
+
+    An equality, or an OR of equalities on one key, has then been decided, so a
+    long list of values leaves nothing to repeat for each of them.
+    """
+    kind = tree[0]
+    if kind == "eq" or kind == "or" and tree[1] and all(c[0] == "eq" and c[1] == tree[1][0][1] for c in tree[1]):
+        return ("and", ())
+    if kind == "and" and tree[1]:
+        first = beyond_guard(tree[1][0])
+        return ("and", tree[1][1:] if first == ("and", ()) else (first, *tree[1][1:]))
+    return tree
+
+
 def tree_keys(tree, out: set | None = None) -> set:
     """Top-level event keys a condition reads."""
     out = set() if out is None else out

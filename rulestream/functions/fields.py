@@ -110,23 +110,25 @@ def _fields_udf(keys: list[str]):
 
 
 def with_event_fields(df: DataFrame, keys: Iterable[str], content_col: str = "content",
-                      col_name: str = FIELDS_COL, numeric: Iterable[str] = ()) -> tuple[DataFrame, EventFields]:
+                      col_name: str = FIELDS_COL, numeric: Iterable[str] = (),
+                      distinct: bool = False) -> tuple[DataFrame, EventFields]:
     """Parse ``content`` once and add the field texts of ``keys``.
 
     Field text: ``""`` for a missing key, ``"null"`` for JSON null, a string's
     decoded value, or the source text of any other value (numbers keep their
     exact form).  A repeated key counts at its first occurrence.  When the
     record is not one JSON object, ``parsed`` is false and every text is NULL.
+    With ``distinct``, copies of redelivered records are dropped first.
     """
     numeric = set(numeric)
     keys = sorted(set(keys) | numeric)
-    df, deduped = spread(df)
+    df, deduped = spread(df, distinct)
     fields = EventFields(keys, col_name, numeric, records_distinct=deduped)
     df = df.withColumn(col_name, _fields_udf(keys)(F.col(content_col)))
     return fields.add_numbers(df), fields
 
 
-def spread(df: DataFrame) -> tuple[DataFrame, bool]:
+def spread(df: DataFrame, distinct: bool = False) -> tuple[DataFrame, bool]:
     """Spread a batch input over the cores before per-record parsing.
 
     A scan of few, large row groups yields fewer tasks than the cluster has
@@ -134,14 +136,15 @@ def spread(df: DataFrame) -> tuple[DataFrame, bool]:
     record identity, into about one task per 128 kB up to the core count,
     and copies of redelivered records are dropped on the way (the flag says
     so).  Small inputs, inputs that already have enough partitions, and
-    streams are left as they are.
+    streams are left as they are, unless ``distinct`` asks for the copies of a
+    batch to be dropped here: what follows then never shuffles the text again.
     """
     if df.isStreaming:
         return df, False
     cores = df.sparkSession.sparkContext.defaultParallelism
     wanted = parallelism_for(df, BYTES_PER_PARSE_TASK, cores)
     if df.rdd.getNumPartitions() >= wanted:
-        return df, False
+        return (df.repartition("partition_id", "record_offset").distinct(), True) if distinct else (df, False)
     if {"partition_id", "record_offset"} <= set(df.columns):
         # Hash by record identity: copies of a redelivered record meet in one
         # task and are dropped there, before parsing, with no second shuffle.

@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rulestream.functions.conditions import condition_sql, guard_of, numeric_keys, shape_of, str_sql, tree_keys
+from rulestream.functions.conditions import beyond_guard, condition_sql, guard_of, numeric_keys, shape_of, str_sql, tree_keys
 from rulestream.functions.fields import EventFields, with_event_fields
 from rulestream.functions.jsontext import condition_tree
 from rulestream.functions.timefmt import event_time_of, utc_text
@@ -105,7 +105,7 @@ def _guard_table(spark, guarded, key_index: dict, shape_index: dict):
     for r, (key, values) in guarded:
         strs: list = []
         nums: list = []
-        shape = shape_of(r.tree, strs, nums)
+        shape = shape_of(beyond_guard(r.tree), strs, nums)
         sid = shape_index.setdefault(shape, len(shape_index))
         for v in sorted(values):
             rows.append((key_index[key], v, r.rule_id, int(r.rule_version), r.valid_from, r.valid_to, sid,
@@ -128,8 +128,8 @@ def evaluate_rules(events: DataFrame, rules: list[CompiledRule], keep: list[str]
     besides the rules' own keys), ``parsed``, rule_id,
     rule_version and result (true, or NULL for an error), one row per
     distinct record and rule version: copies of redelivered records are
-    dropped, before parsing when the input is spread over the cores anyway,
-    else on the (narrow) output.  With ``with_malformed``, records that are
+    dropped before parsing when the record text is kept or the input is spread
+    over the cores anyway, else on the (narrow) output.  With ``with_malformed``, records that are
     not JSON objects give one row with NULL rule columns; with
     ``with_records``, every record does (a record row), so one pass yields
     both per-record facts such as event time and the matched pairs.
@@ -150,7 +150,7 @@ def evaluate_rules(events: DataFrame, rules: list[CompiledRule], keep: list[str]
     for r in rules:
         tree_keys(r.tree, keys)
         numeric_keys(r.tree, numeric)
-    parsed, ev = with_event_fields(events, keys, numeric=numeric)
+    parsed, ev = with_event_fields(events, keys, numeric=numeric, distinct="content" in keep)
     parsed = parsed.withColumn("_arrival_us", F.unix_micros(F.col("broker_time")))
     for name, fn in derived.items():
         parsed = parsed.withColumn(name, fn(ev))
@@ -161,9 +161,10 @@ def evaluate_rules(events: DataFrame, rules: list[CompiledRule], keep: list[str]
     is_parsed = ev.text_sql_parsed()
 
     # Probe rows: one per guard key of a parsed record, plus one row that
-    # carries the unguarded rules (and marks malformed records).
+    # carries the unguarded rules (and marks malformed records).  That row finds
+    # no guard; its offset only spreads it over the tasks of a shuffle join.
     probes = [f"named_struct('k', {i}, 'v', {ev.text_sql(k)})" for k, i in key_index.items()]
-    all_row = f"named_struct('k', {_ALL}, 'v', CAST(NULL AS STRING))"
+    all_row = f"named_struct('k', {_ALL}, 'v', CAST(`record_offset` AS STRING))"
     probe_arr = f"IF({is_parsed}, array({', '.join(probes + [all_row])}), array({all_row}))"
     inner = [f"`{c}`" for c in parsed.columns]
     probed = parsed.selectExpr(*inner, f"inline({probe_arr}) AS (_p_key, _p_value)")
@@ -178,7 +179,8 @@ def evaluate_rules(events: DataFrame, rules: list[CompiledRule], keep: list[str]
             & (F.col("_g_to").isNull() | (F.col("_arrival_us") < F.col("_g_to")))
         )
         cond = (F.col("_p_key") == F.col("_g_key")) & (F.col("_p_value") == F.col("_g_value")) & in_force
-        joined = probed.join(table, cond, "left")
+        # Probes that find no rule end here, before any rule is evaluated.
+        joined = probed.join(table, cond, "left").where((F.col("_p_key") == _ALL) | F.col("_g_rule_id").isNotNull())
         branches = " ".join(f"WHEN {sid} THEN {condition_sql(shape, ev)}" for shape, sid in shape_index.items())
         guarded_code = f"CASE `_g_shape` {branches} END"
     else:

@@ -1,7 +1,10 @@
 """Plan shapes that matter at scale: one parse per record, pruned scans, broadcast guard table."""
 
+import re
+
+from rulestream.functions.conditions import all_of, any_of, beyond_guard, comparison, equal, shape_of
+from rulestream.operators.matching import build_alerts, evaluate_rules
 from rulestream.plans.tables import Tables
-from rulestream.operators.matching import evaluate_rules
 from tests.conftest import data_dir
 
 
@@ -54,3 +57,21 @@ def test_guard_table_past_the_broadcast_bound(spark, monkeypatch):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" not in plan
     assert shuffled == broadcast
+
+
+def test_event_text_is_shuffled_once_and_never_a_shuffle_key(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    plan = plan_text(build_alerts(t.event_log, t.rules_asof()))
+    keys = re.findall(r"Exchange hashpartitioning\((.*)", plan)
+    assert len(keys) == 1
+    assert "content" not in keys[0]
+
+
+def test_long_value_lists_leave_nothing_to_repeat_per_value():
+    listed = any_of(*(equal("ip", str(i)) for i in range(10_000)))
+    above = comparison("bytes", 5.0, "GREATER_THAN")
+    for tree, left in ((listed, all_of()), (all_of(listed, above), all_of(above)), (any_of(equal("ip", "1"), equal("port", "1")), None)):
+        assert beyond_guard(tree) == (tree if left is None else left)
+    strings: list = []
+    shape_of(beyond_guard(listed), strings, [])
+    assert strings == []
