@@ -1,4 +1,4 @@
-"""Connected components of a graph given as an edge table."""
+"""Connected components of a graph given as an edge table, and what may still connect them."""
 
 from __future__ import annotations
 
@@ -32,3 +32,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return now.groupBy("a").agg(F.min("b").alias("component_id")).withColumnRenamed("a", "id").unionByName(
                 now.select(F.col("b").alias("id"), F.col("b").alias("component_id")).distinct()
             )
+
+
+def in_cells(members: DataFrame, member: str, most: int) -> DataFrame:
+    """Pairs of blocks of about ``most`` rows in which members of one key but different components all meet.
+
+    ``members`` has the columns ``key``, ``component`` and ``member``.  Each row
+    is repeated for every cell it belongs to, with the cell's blocks ``i`` and
+    ``j`` and its own ``block``.  The largest component of a key has blocks of
+    its own, which never meet each other; keys of one component have no cells.
+    """
+    counts = members.groupBy("key", "component").agg(F.count("*").alias("n"))
+    keys = counts.groupBy("key").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n")).where("n > main.n").select(
+        "key", F.col("main.component").alias("main"),
+        F.expr(f"cast(ceil((n - main.n) / {most}) as int)").alias("others"), F.expr(f"cast(ceil(main.n / {most}) as int)").alias("mains"),
+    )
+    own = f"if(component = main, others + pmod(xxhash64({member}), mains), pmod(xxhash64({member}), others))"
+    placed = members.join(keys, "key").withColumn("block", F.expr(f"cast({own} as int)"))
+    met = placed.withColumn("met", F.explode(F.expr("sequence(0, if(component = main, others, others + mains) - 1)")))
+    return met.withColumn("i", F.least("block", "met")).withColumn("j", F.greatest("block", "met")).drop("main", "others", "mains", "met")

@@ -1,126 +1,115 @@
-"""Near-duplicate vectors by NN-descent.
-
-A neighbour graph is started from blocks of vectors that are close in the order
-of random-hyperplane codes.  Rounds of joins then compare the neighbours of each
-vector with each other and keep the best, as a neighbour of a neighbour is
-likely a neighbour.  A list that is full of links may hide more, so it grows.
-The links connect groups; within a group, links are counted block by block
-without listing pairs.  A sample compared with all vectors tells whether links
-are missing; if so, more start orders are added.
+"""Near-duplicate vectors by the sides of random hyperplanes.
+
+Two vectors lie on the same side of a random hyperplane with a probability that
+depends on their angle only.  A tree groups the vectors that are on the same
+side of all its planes.  There are enough trees that a pair at the threshold is
+together in none of them with a probability of ``MISS`` at most, whatever the
+number of vectors and whatever else is close to them.
+
+Small groups are compared at once.  Large ones are cut into blocks; what these
+leave in different components is then compared across the blocks as well.
+Comparisons yield no more pairs than it takes to connect what is linked.  Within
+a component, links are counted block by block without listing pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import acos, ceil, log, log1p, pi
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulestream.llm.components import connected_components
+from rulestream.llm.components import connected_components, in_cells
 from rulestream.llm.vectors import codes, matrix, unit, usable
 from rulestream.session import materialize
 
-NEIGHBOURS, TREES, ROUNDS = 10, 8, 3
-BLOCK = 512
-AUDITED, WANTED_RECALL, MOST_TREES = 200, 0.99, 128
+MISS = 1e-4
+BLOCK = 1_024
+#: Handing a vector to one more tree takes about as long as this many comparisons.
+COPY_COST = 500
+SAMPLE, MOST_PLANES = 50_000, 40
 
 
-def _pairs(ids: np.ndarray, x: np.ndarray, floor: float, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each row's ``most`` nearest other rows with a cosine of at least ``floor``."""
-    near = x @ x.T
-    near[ids[:, None] == ids[None, :]] = -2
-    if len(ids) > most:
-        least = np.partition(near, -most, axis=1)[:, -most]
-        near[near < least[:, None]] = -2
-    a, b = np.nonzero(near >= floor)
-    return ids[a], ids[b], near[a, b]
+def trees_needed(threshold: float, planes: int) -> int:
+    """Trees of so many planes that together miss a pair at the threshold with probability ``MISS`` at most."""
+    together = (1 - acos(min(threshold, 1)) / pi) ** planes
+    return 1 if together >= 1 - MISS else ceil(log(MISS) / log1p(-together))
 
 
-def _edges(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    empty = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
-    a, b, near = (np.concatenate(c) for c in zip(empty, *parts))
-    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(near)], ["a", "b", "cosine"])
-
-
-def _in_order(floor: float, most: int):
-    """Compare rows with those close by in the order they come in: blocks that overlap by half."""
+def _placed(trees: int, planes: int):
+    """One row for each vector and tree, with the vector's sides of the tree's planes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held_ids, held = np.zeros(0, np.int64), None
         for batch in batches:
-            for lo in range(0, len(batch), BLOCK // 2):
-                part = batch.slice(lo, BLOCK // 2)
-                ids, x = part.column("vec_id").to_numpy(), unit(matrix(part.column("embedding")))
-                if held is None or held.shape[1] != x.shape[1]:
-                    held_ids, held = ids[:0], x[:0]
-                yield _edges([_pairs(np.concatenate([held_ids, ids]), np.concatenate([held, x]), floor, most)])
-                held_ids, held = ids, x
+            sizes = batch.column("size").to_numpy()
+            for size in np.unique(sizes):
+                part = batch.filter(pa.array(sizes == size))
+                x = unit(matrix(part.column("embedding")))
+                for tree in range(trees):
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("vec_id"), part.column("size"), pa.array(np.full(len(x), tree)), pa.array(codes(x, tree, planes))],
+                        ["vec_id", "size", "tree", "code"],
+                    )
     return run
 
 
-def _around(floor: float, most: int):
-    """Compare the members of one vector's neighbourhood, in bounded pieces."""
-    def run(table: pa.Table) -> pa.Table:
-        parts = []
-        for lo in range(0, len(table), 2 * BLOCK):
-            part = table.slice(lo, 2 * BLOCK)
-            parts.append(_pairs(part.column("vec_id").to_numpy(), unit(matrix(part.column("embedding"))), floor, most))
-        return pa.Table.from_batches([_edges(parts)])
-    return run
+def _groups(rows: DataFrame, trees: int, planes: int) -> DataFrame:
+    return rows.select("vec_id", "size", "embedding").mapInArrow(_placed(trees, planes), "vec_id long, size int, tree long, code long")
 
 
-def _coded(trees: range):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x = unit(matrix(batch.column("embedding")))
-            for tree in trees:
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("vec_id"), batch.column("embedding"), pa.array(np.full(len(x), tree)), pa.array(codes(x, tree))],
-                    ["vec_id", "embedding", "tree", "code"],
-                )
+def _best_planes(rows: DataFrame, threshold: float) -> int:
+    """Planes a tree for the least work in all trees, judged by how a sample falls into groups."""
+    n = rows.count()
+    step = n // SAMPLE + 1
+    sample = _groups(rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(step)) == 0), 1, 62).select("code").collect()
+    code = np.array([r[0] for r in sample], np.int64)
+
+    def work(planes: int) -> int:
+        _, many = np.unique(code >> (62 - planes), return_counts=True)
+        return trees_needed(threshold, planes) * (step**2 * int((many * (many - 1)).sum()) + COPY_COST * n)
+    return min(range(MOST_PLANES + 1), key=work)
+
+
+def _connect(threshold: float):
+    """Pairs that connect what links between the two blocks of one cell connect; within one block if both are the same."""
+    def run(table: pa.Table) -> pa.Table:
+        ids, block = table.column("vec_id").to_numpy(), table.column("block").to_numpy()
+        x, first = unit(matrix(table.column("embedding"))), block == table.column("i")[0].as_py()
+        one, other = np.flatnonzero(first), np.flatnonzero(first if first.all() else ~first)
+        linked = _cosines(x[one], x[other], threshold)
+        one, other, linked = one[some := linked.any(axis=1)], other[same := linked.any(axis=0)], linked[some][:, same]
+        least, before = np.arange(len(ids)), None
+        while len(one) and not np.array_equal(least, before):
+            before = least.copy()
+            least[one] = np.minimum(least[one], np.where(linked, least[other], len(ids)).min(axis=1))
+            least[other] = np.minimum(least[other], np.where(linked, least[one][:, None], len(ids)).min(axis=0))
+        moved = np.flatnonzero(least != np.arange(len(ids)))
+        return pa.table({"a": ids[moved], "b": ids[least[moved]]})
     return run
 
 
-def _started(rows: DataFrame, trees: range, floor: float) -> DataFrame:
-    """Edges between vectors that are close in the order of one of the trees' codes."""
-    sizes = [r[0] for r in rows.select("size").distinct().collect()]
-    edges = rows.sparkSession.createDataFrame([], "a long, b long, cosine double")
-    for size in sizes:
-        coded = rows.where(F.col("size") == size).select("vec_id", "embedding").mapInArrow(
-            _coded(trees), "vec_id long, embedding array<double>, tree long, code long"
-        )
-        placed = coded.repartitionByRange("tree", "code", "vec_id").sortWithinPartitions("tree", "code", "vec_id")
-        edges = edges.unionByName(placed.mapInArrow(_in_order(floor, NEIGHBOURS), "a long, b long, cosine double"))
-    return edges
-
-
-def _trimmed(edges: DataFrame, threshold: float, most: int) -> DataFrame:
-    """Each vector's nearest neighbours; beyond ``NEIGHBOURS``, only links, and up to ``most``."""
-    best = edges.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
-    ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("a").orderBy(F.desc("cosine"), "b")))
-    return ranked.where((F.col("rank") <= NEIGHBOURS) | (F.col("cosine") >= threshold) & (F.col("rank") <= most)).drop("rank")
-
-
-def neighbour_graph(rows: DataFrame, threshold: float, trees: range, known: DataFrame | None = None) -> DataFrame:
-    """Edges ``a``, ``b``, ``cosine`` after some rounds of comparing neighbours of neighbours."""
-    floor = threshold - 0.15
-    edges = _started(rows, trees, floor)
-    if known is not None:
-        edges = edges.unionByName(known)
-    edges = materialize(_trimmed(edges, threshold, NEIGHBOURS), "graph")
-    links = -1
-    for turn in range(1, ROUNDS + 1):
-        members = edges.select(F.col("a").alias("around"), F.col("b").alias("vec_id"))
-        members = members.unionByName(edges.select(F.col("b").alias("around"), F.col("a").alias("vec_id"))).distinct()
-        local = members.join(rows.select("vec_id", "embedding"), "vec_id").groupBy("around").applyInArrow(
-            _around(floor, NEIGHBOURS << turn), "a long, b long, cosine double"
-        )
-        edges = materialize(_trimmed(edges.unionByName(local), threshold, NEIGHBOURS << turn), "graph")
-        before, links = links, edges.where(F.col("cosine") >= threshold).count()
-        if links <= 1.01 * before:
-            break
-    return edges
+def connections(rows: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``a``, ``b`` that connect the same vectors as all links do."""
+    planes = _best_planes(rows, threshold)
+    placed = _groups(rows, trees_needed(threshold, planes), planes).select("vec_id", F.struct("size", "tree", "code").alias("key"))
+    placed = materialize(placed, "hash-groups")
+    sizes = placed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    placed = placed.join(sizes.select("key", F.expr(f"cast(ceil(n / {BLOCK}) as int)").alias("blocks")), "key")
+    vectors = rows.select("vec_id", "embedding")
+
+    def compared(cells: DataFrame) -> DataFrame:
+        whole = cells.select("vec_id", "key", "block", "i", "j").join(vectors, "vec_id")
+        return materialize(whole.groupBy("key", "i", "j").applyInArrow(_connect(threshold), "a long, b long"), "links")
+
+    block = F.expr("cast(pmod(xxhash64(vec_id, key.tree), blocks) as int)")
+    near = compared(placed.withColumn("block", block).withColumn("i", F.col("block")).withColumn("j", F.col("block")))
+    found = connected_components(near)
+    large = placed.where("blocks > 1").join(found, placed.vec_id == found.id, "left").select(
+        "vec_id", "key", F.coalesce("component_id", "vec_id").alias("component")
+    )
+    return near.unionByName(compared(in_cells(materialize(large, "large-groups"), "vec_id", BLOCK)))
 
 
 def _count_links(threshold: float):
@@ -149,29 +138,6 @@ def _cosines(x: np.ndarray, y: np.ndarray, threshold: float) -> np.ndarray:
     return linked
 
 
-def _recall(rows: DataFrame, counted: DataFrame, threshold: float) -> float:
-    """Links found by a bounded sample of vectors, as a part of those that comparing them with all vectors finds."""
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(AUDITED).select("vec_id", "embedding", "size").collect()
-    groups = {s: unit(np.array([r[1] for r in sample if r[2] == s])) for s in {r[2] for r in sample}}
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
-        for batch in batches:
-            sizes = batch.column("size").to_numpy()
-            for size, asked in groups.items():
-                part = batch.filter(pa.array(sizes == size))
-                if len(part):
-                    near = asked @ unit(matrix(part.column("embedding"))).T >= threshold
-                    total += int((near @ part.column("copies").to_numpy()).sum())
-        yield pa.RecordBatch.from_arrays([pa.array([total])], ["n"])
-
-    there = rows.select("embedding", "size", "copies").mapInArrow(run, "n long").agg(F.sum("n")).first()[0] or 0
-    ids = rows.sparkSession.createDataFrame([(r[0],) for r in sample], "vec_id long")
-    own = rows.join(F.broadcast(ids), "vec_id").agg(F.sum("copies")).first()[0] or 0
-    found = counted.join(F.broadcast(ids), "vec_id").agg(F.sum("links")).first()[0] or 0
-    return found / (there - own) if there > own else 1.0
-
-
 def linked_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     """Group vectors whose cosine is ``threshold`` or more.
 
@@ -186,21 +152,15 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     rows = materialize(
         every.groupBy("embedding", "size").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "vectors"
     )
-    trees, graph = range(TREES), None
-    while True:
-        graph = neighbour_graph(rows, threshold, trees, graph)
-        groups = connected_components(graph.where(F.col("cosine") >= threshold).select("a", "b"))
-        members = rows.join(groups, rows.vec_id == groups.id)
-        blocks = members.groupBy("component_id").agg(F.ceil(F.count("*") / (2 * BLOCK)).cast("int").alias("blocks"))
-        placed = members.join(blocks, "component_id").withColumn("block", F.expr("cast(pmod(xxhash64(vec_id), blocks) as int)"))
-        cells = placed.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
-            "vec_id", "embedding", "copies", "component_id", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")
-        )
-        partial = cells.groupBy("component_id", "i", "j").applyInArrow(_count_links(threshold), "vec_id long, links long")
-        counted = materialize(partial.groupBy("vec_id").agg(F.sum("links").alias("links")), "link-counts")
-        if len(trees) >= MOST_TREES or _recall(rows, counted, threshold) >= WANTED_RECALL:
-            break
-        trees = range(trees.stop, trees.stop + 2 * len(trees))
+    groups = connected_components(connections(rows, threshold))
+    members = rows.join(groups, rows.vec_id == groups.id)
+    blocks = members.groupBy("component_id").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    placed = members.join(blocks, "component_id").withColumn("block", F.expr("cast(pmod(xxhash64(vec_id), blocks) as int)"))
+    cells = placed.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
+        "vec_id", "embedding", "copies", "component_id", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")
+    )
+    partial = cells.groupBy("component_id", "i", "j").applyInArrow(_count_links(threshold), "vec_id long, links long")
+    counted = materialize(partial.groupBy("vec_id").agg(F.sum("links").alias("links")), "link-counts")
     group_of = rows.join(counted, "vec_id", "left").join(groups, rows.vec_id == groups.id, "left").select(
         "embedding", "copies", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("component_id", "vec_id").alias("component_id")
     )

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from rulestream.llm import vector_dedup
 from rulestream.llm.ann import nearest
 from rulestream.llm.vector_dedup import linked_vectors
 
@@ -47,3 +48,23 @@ def test_linked_vectors(vectors):
     assert all(got[i]["component_id"] == got[j]["component_id"] for i, j in zip(*np.nonzero(linked)))
     assert all(got[i]["kept"] and got[i]["n_links"] == 0 for i in (900, 920, 940, 960, None))
     assert linked_vectors(df.limit(0)).count() == 0
+
+
+def turned(x, cosine, rng):
+    """Vectors of length one at the given cosine to those of ``x``."""
+    aside = rng.standard_normal(x.shape)
+    aside -= (aside * x).sum(axis=1, keepdims=True) * x
+    return cosine * x + np.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("block", [1024, 16])
+def test_links_between_tight_groups(spark, monkeypatch, block):
+    monkeypatch.setattr(vector_dedup, "BLOCK", block)
+    rng = np.random.default_rng(6)
+    one = turned(np.eye(1, 64), 1, rng)
+    x = np.concatenate([turned(np.repeat(c, 40, axis=0), 0.998, rng) for c in (one, turned(one, 0.965, rng))])
+    near = x @ x.T
+    assert near[:40, :40].min() > near[:40, 40:].max() and (near[:40, 40:] >= 0.95).sum() > 1000
+    rows = linked_vectors(spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(x)], "vec_id long, embedding array<double>")).collect()
+    assert {r["vec_id"]: r["n_links"] for r in rows} == dict(enumerate(((near >= 0.95).sum(axis=1) - 1).tolist()))
+    assert {r["component_id"] for r in rows} == {0}
