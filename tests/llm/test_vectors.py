@@ -6,6 +6,7 @@ import pytest
 from rulestream.llm import vector_dedup
 from rulestream.llm.ann import nearest
 from rulestream.llm.vector_dedup import linked_vectors
+from rulestream.llm.vectors import codes
 
 
 @pytest.fixture(scope="module")
@@ -68,3 +69,15 @@ def test_links_between_tight_groups(spark, monkeypatch, block):
     rows = linked_vectors(spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(x)], "vec_id long, embedding array<double>")).collect()
     assert {r["vec_id"]: r["n_links"] for r in rows} == dict(enumerate(((near >= 0.95).sum(axis=1) - 1).tolist()))
     assert {r["component_id"] for r in rows} == {0}
+
+
+@pytest.mark.parametrize("planes", [5, 10, 15])
+def test_isolated_pairs_meet_in_tables_of_any_size(planes):
+    rng = np.random.default_rng(planes)
+    x = rng.standard_normal((1000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y = turned(x, 0.95, rng)
+    met = np.zeros(len(x), bool)
+    for tree in range(vector_dedup.trees_needed(0.95, planes)):
+        met |= codes(x, tree, planes) == codes(y, tree, planes)
+    assert met.sum() >= 998
