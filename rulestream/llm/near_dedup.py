@@ -10,8 +10,9 @@ signatures within the distance always share one of these keys.
 
 Documents that share a key are first compared with the smallest document of
 that key only.  What these links leave outside the key's largest group is then
-compared with all its other documents, in blocks that list links, not pairs.  All links are confirmed on the full
-shingle sets.
+compared with all its other documents, one block against another: first the
+signatures, then the texts of the documents that are near another one.  All
+links are confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulestream.llm.components import connected_components
+from rulestream.llm.components import connected_components, in_cells
 from rulestream.llm.vectors import matrix
 from rulestream.llm.words import chunks, in_small_batches, list_column, mix, shingle_sets
 from rulestream.session import materialize
@@ -135,23 +136,36 @@ def _first_slot(one: np.ndarray, others: np.ndarray, bounds: np.ndarray) -> np.n
     return np.where((count <= 1).any(axis=1), slot, -1)
 
 
-def _compare_block(width: int, share: int, distance: int):
-    """Links between the documents that ask and all others of one block.
+def _near_rows(table: pa.Table, distance: int) -> list[tuple[int, np.ndarray]]:
+    """Rows of a cell's first block, each with the near rows of the other block that are in other components.
 
     Two documents may share many keys; they are compared under the first only.
     """
-    bounds = _chunk_bounds(distance)
+    bounds, (i, j, slot) = _chunk_bounds(distance), (table.column(c)[0].as_py() for c in ("i", "j", "slot"))
+    group, block, lanes = table.column("component").to_numpy(), table.column("block").to_numpy(), matrix(table.column("lanes"))
+    others, wanted = np.flatnonzero(block == j), []
+    for row in np.flatnonzero(block == i):
+        here = others[others > row] if i == j else others
+        near = here[(group[here] != group[row]) & ((lanes[here] != lanes[row]).sum(axis=1) <= distance)]
+        near = near[_first_slot(lanes[row], lanes[near], bounds) == slot] if len(near) else near
+        if len(near):
+            wanted.append((row, near))
+    return wanted
+
+
+def _with_near_rows(distance: int):
+    """The documents of a cell that are near another one in it."""
+    def run(table: pa.Table) -> pa.Table:
+        used = [x for row, near in _near_rows(table, distance) for x in ([row], near)]
+        return table.take(pa.array(np.unique(np.concatenate(used)) if used else [], pa.int64()))
+    return run
 
+
+def _compare_cell(width: int, share: int, distance: int):
+    """Links between the two blocks of one cell."""
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        asks, ids, group = (table.column(c).to_numpy() for c in ("asks", "doc_id", "component"))
-        slot, lanes = table.column("slot")[0].as_py(), matrix(table.column("lanes"))
-        here, wanted = np.flatnonzero(~asks), []
-        for i in np.flatnonzero(asks):
-            near = here[(group[here] != group[i]) & ((lanes[here] != lanes[i]).sum(axis=1) <= distance)]
-            near = near[_first_slot(lanes[i], lanes[near], bounds) == slot] if len(near) else near
-            if len(near):
-                wanted.append((i, near))
+        ids, wanted = table.column("doc_id").to_numpy(), _near_rows(table, distance)
         links = []
         if wanted:
             used = np.unique(np.concatenate([x for i, near in wanted for x in ([i], near)]))
@@ -172,20 +186,10 @@ def _compare_block(width: int, share: int, distance: int):
 
 
 def _across(placed: DataFrame, classes: DataFrame, texts: DataFrame, width: int, share: int, distance: int) -> DataFrame:
-    """Links between documents of one key that are still in different groups.
-
-    Documents of the key's largest group stay in one block each; all others
-    visit every block.
-    """
-    keys = placed.groupBy("key").agg(F.mode("component").alias("main"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = placed.join(keys, "key").withColumn("own", F.expr("cast(pmod(xxhash64(doc_id), blocks) as int)"))
-    stay = members.withColumn("asks", F.lit(False)).withColumn("block", F.col("own"))
-    visit = members.where("component <> main").withColumn("asks", F.lit(True)).withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)")))
-    rows = stay.unionByName(visit).select("key", "slot", "block", "asks", "component", "doc_id")
-    return (
-        rows.join(classes.select("doc_id", "lanes"), "doc_id").join(texts, "doc_id")
-        .groupBy("key", "block").applyInArrow(_compare_block(width, share, distance), "a long, b long")
-    )
+    """Links between documents of one key that are still in different groups."""
+    cells = in_cells(placed, "doc_id", BLOCK).join(classes.select("doc_id", "lanes"), "doc_id")
+    near = materialize(cells.groupBy("key", "i", "j").applyInArrow(_with_near_rows(distance), cells.schema), "near")
+    return near.join(texts, "doc_id").groupBy("key", "i", "j").applyInArrow(_compare_cell(width, share, distance), "a long, b long")
 
 
 def _apart(index: DataFrame, links: DataFrame) -> DataFrame:
