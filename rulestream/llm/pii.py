@@ -36,7 +36,10 @@ GIVEN_NAMES = (
     "Алексей Андрей Борис Виктор Дмитрий Иван Михаил Николай Павел Сергей".split(),
 )
 #: Forms of address that announce a name.
-TITLES = ("Mr", "Mrs", "Ms", "Miss", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Señora", "Господин", "Госпожа")
+TITLES = ("Mr", "Mrs", "Ms", "Miss", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Señora", "Господин", "Госпожа",
+          "Dr", "Dra", "Doctor", "Prof", "Professor", "Sir", "Madam", "Mlle", "Mademoiselle", "Sr", "Sra", "Srta")
+#: Capitalised words that may follow a title or a given name at the start of a sentence, and are no names.
+NO_NAMES = set("The This That These Those There Then They She His Her Its Our You And But For When Where While With In On At It He We Is Was El La Los Las Una Der Die Das Und Le Les Et".split())
 
 _VALUES = re.compile(
     r"(?P<email>(?<![\w.+-])[A-Za-z0-9][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"
@@ -46,10 +49,14 @@ _VALUES = re.compile(
     r"|(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))"
     r"|(?P<card>(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-]))"
     r"|(?P<id_number>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
-    r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{3,4}(?![\w]))",
+    r"|(?P<phone>(?<![\w+])(?:\+\d(?:[ .()-]{0,2}\d){6,14}"
+    r"|(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}"
+    r"|0\d(?:[ .-]\d\d){4}|\d{3}(?:[ .-]\d\d){3}|0\d\d[ .-]\d{3}(?:[ .-]\d\d){2})(?!\w))",
     re.ASCII,
 )
-_NAMES = re.compile(r"\b(?:%s)\.? ((?:[^\W\d_]+[ -]?){1,3})" % "|".join(TITLES))
+_NAMES = re.compile(r"\b(?:(?:%s)\.? )+((?:[^\W\d_]+[ -]?){1,3})" % "|".join(TITLES))
+#: A known given name and the word after it, past an initial.
+_FULL_NAMES = re.compile(r"\b(%s)(?=[ -](?:[^\W\d_]\. ?)?([^\W\d_]+(?:['’][^\W\d_]+)?))" % "|".join(n for names in GIVEN_NAMES for n in names))
 _MAY_HOLD_VALUE = re.compile(r"[@0-9]")
 
 
@@ -144,7 +151,7 @@ def surrogate(key: bytes, kind: str, text: str) -> str:
         passes = _luhn(text)
         return text[0] + _reshape(key, kind, text[1:], (DIGITS,), lambda s: _luhn(text[0] + s) == passes)
     if kind == "phone":
-        country = re.match(r"\+\d{1,3}(?=\D)|", text)[0]
+        country = re.match(r"\+\d{1,3}(?=\D)|\+(?:[17]|\d\d)|0|", text)[0]
         return country + _reshape(key, kind, text[len(country) :], (DIGITS,))
     if kind == "name":
         for names in GIVEN_NAMES:
@@ -167,11 +174,15 @@ def replace_values(text: str, key: bytes) -> tuple[str, int]:
 
     if _MAY_HOLD_VALUE.search(text):
         text = _VALUES.sub(put, text)
+    called = set()
     if any(title in text for title in TITLES):
         called = {w for m in _NAMES.finditer(text) for w in re.findall(r"[^\W\d_]+", m[1]) if w[:1].isupper() and len(w) > 2}
-        called -= set(TITLES)
-        if called:
-            text = re.sub(r"\b(?:%s)\b" % "|".join(sorted(map(re.escape, called))), put, text)
+    for given, after in _FULL_NAMES.findall(text):
+        if after[:1].isupper() and len(after) > 1 and after not in NO_NAMES:
+            called |= {given, after}
+    called -= NO_NAMES.union(TITLES)
+    if called:
+        text = re.sub(r"\b(?:%s)\b" % "|".join(sorted(map(re.escape, called), key=len, reverse=True)), put, text)
     return text, found
 
 
@@ -191,7 +202,8 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
 
     Covers e-mail and IP addresses, phone, card, bank account and identity
     numbers, access keys and tokens, and names announced by a form of address
-    together with their later mentions in the same text.  Whoever holds ``key``
+    or starting with a known given name, together with their later mentions in
+    the same text.  Whoever holds ``key``
     can repeat the mapping, so keep it secret.  Null texts stay null; all other
     columns, repeated rows and null ids pass through unchanged.
     """
