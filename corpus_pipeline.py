@@ -8,6 +8,7 @@ more than its own stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rulestream.llm import bpe, mixing, near_dedup, pii, toxicity
 from rulestream.llm.queries import surrogate_key, table
@@ -32,13 +33,18 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents in training order: sources interleaved block by block, each at its target share."""
-    return mixing.in_order(mixing.mixed(docs)).select(docs.columns)
+    """All documents with their ``place`` in training order: sources interleaved block by block, each at its target share.
+
+    Places ascend with gaps.  They are a column because a table that is written
+    and read again need not keep the order of its rows.
+    """
+    ordered = mixing.in_order(mixing.mixed(docs.drop("place")))
+    return ordered.select(*docs.drop("place").columns, F.monotonically_increasing_id().alias("place"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, file by file in training order."""
-    return bpe.encoded(docs, bpe.read_definition())
+    """Token ids of every document, with its ``place`` in training order."""
+    return bpe.encoded(docs, bpe.read_definition(), "place")
 
 
 STAGES = [

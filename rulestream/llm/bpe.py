@@ -153,23 +153,29 @@ def _batched(columns: Iterator[tuple], size) -> Iterator[list[tuple]]:
         yield held
 
 
-def encoded(docs: DataFrame, definition: str) -> DataFrame:
+def encoded(docs: DataFrame, definition: str, place: str | None = None) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit integers) of every whole text.
 
+    ``place`` names a column of long integers to hand on with each text.
+
     Null and empty texts have no tokens.  The strings of special tokens are
     recognised in texts.  Repeated rows and null ids are encoded like others.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = codec(definition).encode
         for batch in batches:
-            rows = ((i, encode(t.as_py() or "")) for i, t in zip(batch.column("doc_id"), batch.column("text")))
+            rows, done = ((i, encode(t.as_py() or "")) for i, t in zip(batch.column("doc_id"), batch.column("text"))), 0
             for part in _batched(rows, lambda r: len(r[1])):
                 ids = [b for _, b in part]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([i.as_py() for i, _ in part], pa.int64()), pa.array([len(b) // 4 for b in ids], pa.int64()),
-                     pa.array(ids, pa.binary())], ["doc_id", "n_tokens", "ids"],
+                     pa.array(ids, pa.binary()), *(batch.column(c).slice(done, len(part)) for c in more)], ["doc_id", "n_tokens", "ids", *more],
                 )
-    return in_small_batches(docs).select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids binary")
+                done += len(part)
+    more = [place] if place else []
+    return in_small_batches(docs).select("doc_id", "text", *more).mapInArrow(
+        run, ", ".join(["doc_id long, n_tokens long, ids binary", *(f"{c} long" for c in more)])
+    )
 
 
 def decoded(tokens: DataFrame, definition: str) -> DataFrame:
