@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulestream.llm import ann, bpe, mixing, near_dedup, pii, quality, repeated_text, toxicity, urls, vector_dedup
+from rulestream.llm import ann, bpe, language, mixing, near_dedup, phrases, pii, quality, repeated_text, toxicity, urls, vector_dedup
 
 #: Sites with a fixed verdict: host, with its subdomains, and start of the path.
 SITES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 #: One document in five is kept from training, by its id.
 HELD_OUT = "crc32(cast(doc_id as string)) % 5 = 0"
+#: One document in four is kept from learning languages.
+LANGUAGE_HELD_OUT = "crc32(cast(doc_id as string)) % 4 = 2"
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -62,10 +64,14 @@ def grade_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def remove_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What is left of every document without the 400-byte strings that occur again somewhere."""
+    """What is left of every document without the 400-byte strings that occur again somewhere.
+
+    ``text`` is the remaining text; a character cut in two by a removal shows as U+FFFD there.
+    """
     return repeated_text.without_repeats(table(spark, sf_dir, "documents")).select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 
@@ -85,3 +91,15 @@ def judge_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
     rules = [urls.site_rule(verdict, site) for verdict, site in SITES]
     rules += [urls.pattern_rule("block", pattern) for pattern in urls.PAGE_PATTERNS]
     return urls.judged(table(spark, sf_dir, "pages"), rules)
+
+
+def identify_language(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every document by its text alone, learned from the named languages of documents that aren't held out."""
+    docs = table(spark, sf_dir, "documents")
+    found = language.identified(docs, language.fit_language(docs.where(f"not {LANGUAGE_HELD_OUT}")))
+    return found.select("doc_id", F.coalesce(F.expr(LANGUAGE_HELD_OUT), F.lit(False)).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def mine_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 phrases of each language that most exceed chance."""
+    return phrases.collocations(table(spark, sf_dir, "documents"))

@@ -56,12 +56,13 @@ class Words:
     """The words of some consecutive texts.
 
     ``bounds[i]:bounds[i + 1]`` are the words of text ``i``; ``start`` and
-    ``end`` are byte positions in the joined buffer.
+    ``end`` are byte positions in the joined buffer.  ``gaps`` marks the bytes
+    that separate words, the space among them; by default ASCII white space.
     """
 
-    def __init__(self, texts: list[bytes]):
+    def __init__(self, texts: list[bytes], gaps: np.ndarray = _SPACE):
         joined = np.frombuffer(b" " + b" ".join(texts) + b" ", np.uint8)
-        space = _SPACE[joined]
+        space = gaps[joined]
         change = np.flatnonzero(space[1:] != space[:-1]) + 1
         self.start, self.end = change[::2], change[1::2]
         lengths = np.fromiter(map(len, texts), np.int64, len(texts))
@@ -83,6 +84,18 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
+class Sequences:
+    """Hashes of consecutive values, of any length, from one running polynomial sum."""
+
+    def __init__(self, values: np.ndarray):
+        up, self._down = _power_table(len(values) + 1)
+        self._sums = np.concatenate([[np.uint64(0)], np.cumsum(values * up[: len(values)])])
+
+    def between(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hash of the values from each ``start`` up to its ``end``."""
+        return mix((self._sums[end] - self._sums[start]) * self._down[start] + (end - start).astype(np.uint64))
+
+
 def in_small_batches(df: DataFrame) -> DataFrame:
     """Hand rows to Python ``BATCH_ROWS`` at a time from now on, so that long texts don't fill a worker's memory."""
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
