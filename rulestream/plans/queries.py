@@ -24,7 +24,15 @@ from rulestream.operators.matching import (
 )
 from rulestream.operators.serialize import ack_json, alert_json
 from rulestream.plans.tables import Tables
-from rulestream.sources.topics import RECORD_KEY, ingest_events
+from rulestream.sources.topics import (
+    CONTROL_LOG_SCHEMA,
+    EVENT_LOG_SCHEMA,
+    RECORD_KEY,
+    append_messages,
+    ingest_events,
+    read_messages,
+    stream_topic,
+)
 
 # Parameters of the standing queries below.
 HOT_CUSTOMER = "tn-loket"
@@ -53,6 +61,8 @@ EARLY_ALERTING_COMMITS_RULE = all_of(
     equal("commit_metadata", "null"),
     comparison("committed_offset", 1000000, "LESS_THAN"),
 )
+# Topics the alerting job writes.
+ALERT_TOPIC, REPLY_TOPIC = "output-stream", "control-output-stream"
 SNAPSHOT_AT = datetime(2026, 4, 13, tzinfo=timezone.utc)
 
 # Reference SQL (DuckDB dialect) for the standing queries that plain SQL can state.
@@ -317,3 +327,20 @@ def rule_activation_latency(spark: SparkSession, base: str) -> DataFrame:
     """Time from the arrival of each applied rule change to the first record it alerts on."""
     t = Tables(spark, base)
     return audit.rule_activation_latency(t.event_log, t.rules.versions, t.rules_asof())
+
+
+def publish_outputs(spark: SparkSession, base: str) -> DataFrame:
+    """Both topics read live, alerts and replies sent to topics of their own; the messages found there."""
+    from rulestream.session import fresh_dir
+    from rulestream.streaming.jobs import publish_available
+
+    t, out = Tables(spark, base), fresh_dir(spark, "publishing")
+    folders = {ALERT_TOPIC: f"{out}/{ALERT_TOPIC}", REPLY_TOPIC: f"{out}/{REPLY_TOPIC}"}
+    publish_available(
+        spark, stream_topic(spark, t.path("event_log"), EVENT_LOG_SCHEMA), stream_topic(spark, t.path("control_log"), CONTROL_LOG_SCHEMA),
+        t.rule_state, out,
+        send_alerts=lambda df: append_messages(df, "alert_json", folders[ALERT_TOPIC]),
+        send_replies=lambda df: append_messages(df, "ack_json", folders[REPLY_TOPIC]),
+    )
+    alerts, replies = (read_messages(spark, folder).select(F.lit(topic).alias("topic"), "*") for topic, folder in folders.items())
+    return alerts.unionByName(replies)

@@ -181,8 +181,29 @@ def read_kafka_topic(spark: SparkSession, servers: str, topic: str, payload: str
 
 
 def write_kafka(df: DataFrame, column: str, servers: str, topic: str, key: str | None = None) -> None:
-    """Send one document per row of ``column`` to a Kafka topic (batch or inside foreachBatch)."""
+    """Send one document per row of ``column`` to a Kafka topic (batch or inside foreachBatch).
+
+    A column ``message_id`` goes along as a header, by which receivers tell a
+    message that was sent twice.
+    """
     cols = [F.col(column).alias("value")]
+    if "message_id" in df.columns:
+        header = F.struct(F.lit("message_id").alias("key"), F.col("message_id").cast("binary").alias("value"))
+        cols.append(F.array(header).alias("headers"))
     if key is not None:
         cols.append(F.col(key).cast("string").alias("key"))
     df.select(*cols).write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
+
+
+MESSAGE_COLUMNS = ["partition_id", "record_offset", "rule_id", "rule_version", "value"]
+
+
+def append_messages(df: DataFrame, column: str, folder: str) -> None:
+    """Add one message per row of ``column`` to a topic kept as a folder of parquet files."""
+    df.withColumn("value", F.col(column)).select("message_id", *MESSAGE_COLUMNS).write.mode("append").parquet(folder)
+
+
+def read_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages of such a topic; one that was sent again counts once."""
+    schema = "message_id string, partition_id int, record_offset bigint, rule_id string, rule_version int, value string"
+    return spark.read.schema(schema).parquet(folder).distinct().select(*MESSAGE_COLUMNS)
