@@ -116,6 +116,11 @@ def or_sql(children: list[str]) -> str:
     return f"coalesce({', '.join(skipped + ['0'])})"
 
 
+# Conditions nested deeper than this are evaluated as a list of steps: the SQL
+# parser and the optimizer call themselves once per level of an expression.
+DEEPEST_EXPRESSION = 60
+
+
 def condition_sql(tree, fields: FieldResolver) -> str:
     """SQL integer expression (1 true, 0 false, 2 error) for a normalised condition tree.
 
@@ -123,6 +128,44 @@ def condition_sql(tree, fields: FieldResolver) -> str:
     Equality values and thresholds may be :class:`Param` references instead
     of constants, so one expression serves every rule of the same shape.
     """
+    return _steps_sql(tree, fields) if _levels(tree) > DEEPEST_EXPRESSION else _nested_sql(tree, fields)
+
+
+def _levels(tree) -> int:
+    return 1 + max(map(_levels, tree[1]), default=0) if tree[0] in ("and", "or") else 1
+
+
+def _steps_sql(tree, fields: FieldResolver) -> str:
+    """The condition as a flat list of its leaves, however deep it is.
+
+    Each leaf knows which leaf, or which final result, comes next when it is true
+    and when it is false, so one pass over the leaves' results in order follows
+    the same path as evaluation level by level, and meets the same errors.
+    """
+    leaves: list[tuple] = []  # from the last to the first: leaf, next if true, next if false
+    last = {TRUE: -1, FALSE: -2, ERROR: -3}
+
+    def first_of(node, if_true: int, if_false: int) -> int:
+        if node[0] not in ("and", "or"):
+            leaves.append((node, if_true, if_false))
+            return len(leaves) - 1
+        following = if_true if node[0] == "and" else if_false
+        for child in reversed(node[1]):
+            following = first_of(child, *((following, if_false) if node[0] == "and" else (if_true, following)))
+        return following
+
+    start = first_of(tree, last[TRUE], last[FALSE])
+    if not leaves:
+        return str(TRUE if start == last[TRUE] else FALSE)
+    steps = [
+        f"named_struct('at', {i}, 'next', CASE {_nested_sql(leaf, fields)} WHEN {TRUE} THEN {yes} WHEN {FALSE} THEN {no} ELSE {last[ERROR]} END)"
+        for i, (leaf, yes, no) in reversed(list(enumerate(leaves)))
+    ]
+    results = " ".join(f"WHEN {end} THEN {result}" for result, end in last.items())
+    return f"aggregate(array({', '.join(steps)}), {start}, (now, step) -> IF(step.at = now, step.next, now), now -> CASE now {results} END)"
+
+
+def _nested_sql(tree, fields: FieldResolver) -> str:
     kind = tree[0]
     if kind == "eq":
         value = tree[2].sql() if isinstance(tree[2], Param) else str_sql(tree[2])
@@ -132,7 +175,7 @@ def condition_sql(tree, fields: FieldResolver) -> str:
     if kind == "cmp":
         threshold = tree[2].sql() if isinstance(tree[2], Param) else double_sql(tree[2])
         return compare_sql(fields.text_sql(tree[1]), fields.number_sql(tree[1]), threshold, tree[3])
-    children = [condition_sql(c, fields) for c in tree[1]]
+    children = [_nested_sql(c, fields) for c in tree[1]]
     return and_sql(children) if kind == "and" else or_sql(children)
 
 

@@ -20,6 +20,7 @@ A rule version that is stored but invalid is in force, yet matches nothing.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -27,11 +28,13 @@ from pyspark.sql import functions as F
 
 from rulestream.functions.conditions import beyond_guard, condition_sql, guard_of, numeric_keys, shape_of, str_sql, tree_keys
 from rulestream.functions.fields import EventFields, with_event_fields
-from rulestream.functions.jsontext import condition_tree
+from rulestream.functions.jsontext import InvalidCondition, condition_tree
 from rulestream.functions.timefmt import event_time_of, utc_text
 from rulestream.operators.events import TIMESTAMP_KEY
 from rulestream.sources.topics import RECORD_KEY
 
+log = logging.getLogger(__name__)
+
 # Upper bound on rule versions brought to the driver for compilation.
 MAX_RULE_VERSIONS = 200_000
 
@@ -63,11 +66,16 @@ def load_rules(versions: DataFrame, as_of: bool = True) -> list[CompiledRule]:
         raise ValueError(f"more than {MAX_RULE_VERSIONS} rule versions; raise MAX_RULE_VERSIONS")
     rules = []
     for r in rows:
+        try:
+            tree = condition_tree(r["condition"])
+        except InvalidCondition as reason:  # readable where it was checked, but not here
+            log.warning("rule %s, version %s, is set aside: %s", r["rule_id"], r["rule_version"], reason)
+            continue
         rules.append(
             CompiledRule(
                 r["rule_id"],
                 r["rule_version"],
-                condition_tree(r["condition"]),
+                tree,
                 r["valid_from"] if as_of else None,
                 r["valid_to"] if as_of else None,
             )
