@@ -242,6 +242,25 @@ def beyond_guard(tree):
     return tree
 
 
+def first_comparison(tree):
+    """(key, operator, threshold) of the comparison that must be true, or an error, for the condition to be so; else None."""
+    while tree[0] == "and" and tree[1]:
+        tree = tree[1][0]
+    return (tree[1], tree[3], tree[2]) if tree[0] == "cmp" else None
+
+
+def passed_sql(number: str, op: str, thresholds: list[float]) -> str:
+    """How many of the thresholds the number passes, by binary search.
+
+    ``thresholds`` are in the order in which a number passes them: ascending for
+    the operators that ask for more, descending for those that ask for less.
+    """
+    steps = [1 << i for i in reversed(range(len(thresholds).bit_length()))]
+    ordered = f"array({', '.join(map(double_sql, thresholds))})"
+    further = f"found + step <= {len(thresholds)} AND {number} {_OPS[op]} element_at({ordered}, found + step)"
+    return f"aggregate(array({', '.join(map(str, steps))}), 0, (found, step) -> IF({further}, found + step, found))"
+
+
 def tree_keys(tree, out: set | None = None) -> set:
     """Top-level event keys a condition reads."""
     out = set() if out is None else out

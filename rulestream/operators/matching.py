@@ -1,8 +1,8 @@
 """Matching events against rules, and everything built on the matched pairs.
 
 The rule set is small next to the events, and every task needs all of it, so
-valid rule versions are brought to the driver once, after a size check, and
-compiled into SQL expressions.  Each event is parsed once.  Rules guarded by
+valid rule versions are brought to the driver once and compiled into SQL
+expressions.  Each event is parsed once.  Rules guarded by
 an equality are looked up through a broadcast hash join on (key, value) and
 evaluated with one expression per rule shape; the remaining rules are
 evaluated in one projection.  Only the (event, rule) pairs whose result is
@@ -22,21 +22,36 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rulestream.functions.conditions import beyond_guard, condition_sql, guard_of, numeric_keys, shape_of, str_sql, tree_keys
+from rulestream.functions.conditions import (
+    beyond_guard,
+    condition_sql,
+    first_comparison,
+    guard_of,
+    numeric_keys,
+    passed_sql,
+    shape_of,
+    str_sql,
+    tree_keys,
+)
 from rulestream.functions.fields import EventFields, with_event_fields
 from rulestream.functions.jsontext import InvalidCondition, condition_tree
 from rulestream.functions.timefmt import event_time_of, utc_text
 from rulestream.operators.events import TIMESTAMP_KEY
+from rulestream.session import materialize
 from rulestream.sources.topics import RECORD_KEY
 
 log = logging.getLogger(__name__)
 
-# Upper bound on rule versions brought to the driver for compilation.
-MAX_RULE_VERSIONS = 200_000
+# Rule versions compiled into one plan; more are matched in several passes over
+# records that are parsed once.  A rule without a guard costs a column of the
+# plan, so it counts as many.
+RULES_PER_PASS = 50_000
+UNGUARDED_WEIGHT = 50
 
 MALFORMED, EVALUATION = "malformed", "evaluation"
 
@@ -51,7 +66,7 @@ class CompiledRule:
 
 
 def load_rules(versions: DataFrame, as_of: bool = True) -> list[CompiledRule]:
-    """Valid rule versions, brought to the driver after a size check.
+    """Valid rule versions, brought to the driver one by one.
 
     ``versions`` has rule_id, rule_version, valid, condition and, for as-of
     matching, valid_from and valid_to.
@@ -60,12 +75,8 @@ def load_rules(versions: DataFrame, as_of: bool = True) -> list[CompiledRule]:
     cols = [F.col("rule_id"), F.col("rule_version"), F.col("condition")]
     if as_of:
         cols += [F.unix_micros("valid_from").alias("valid_from"), F.unix_micros("valid_to").alias("valid_to")]
-    # The limit only guards the driver: more rows than the bound fail the job.
-    rows = valid.select(*cols).limit(MAX_RULE_VERSIONS + 1).collect()
-    if len(rows) > MAX_RULE_VERSIONS:
-        raise ValueError(f"more than {MAX_RULE_VERSIONS} rule versions; raise MAX_RULE_VERSIONS")
     rules = []
-    for r in rows:
+    for r in valid.select(*cols).toLocalIterator():
         try:
             tree = condition_tree(r["condition"])
         except InvalidCondition as reason:  # readable where it was checked, but not here
@@ -94,35 +105,70 @@ def _in_force_sql(rule: CompiledRule, arrival_us: str) -> str:
 
 
 # Guarded rules are matched through a broadcast join when their guard table
-# has at most this many rows; a larger table is joined by a shuffle instead.
-BROADCAST_GUARD_ROWS = 100_000
+# takes at most about this many bytes; a larger table is joined by a shuffle instead.
+BROADCAST_GUARD_BYTES = 64 * 1024 * 1024
+# So many rules that start by comparing one field in one way are worth a search among their thresholds.
+LEAST_THRESHOLDS = 20
 _ALL = -1  # probe row on which the unguarded rules are evaluated
 _RECORD = -1  # code of the fan element that stands for the record itself
 
 
 def _split_rules(rules: list[CompiledRule]):
-    guarded, unguarded = [], []
+    """Rules by what leads to them: a field's value, the rank of their threshold, or nothing.
+
+    Returns the guarded rules as (rule, guard key, values), the sorted
+    thresholds by (key, operator), and the unguarded rules.
+    """
+    guarded, compared, unguarded = [], {}, []
     for r in rules:
-        g = guard_of(r.tree)
-        (guarded if g is not None else unguarded).append((r, g))
-    return guarded, [r for r, _ in unguarded]
+        guard, comparison = guard_of(r.tree), first_comparison(r.tree)
+        if guard is not None:
+            guarded.append((r, ("=", guard[0]), sorted(guard[1])))
+        elif comparison is not None:
+            compared.setdefault(comparison[:2], []).append((comparison[2], r))
+        else:
+            unguarded.append(r)
+    thresholds = {}
+    for (key, op), group in compared.items():
+        if len(group) < LEAST_THRESHOLDS:
+            unguarded += [r for _, r in group]
+            continue
+        group.sort(key=lambda g: g[0], reverse=op.startswith("LESS"))
+        thresholds[key, op] = [t for t, _ in group]
+        guarded += [(r, (op, key), [str(i + 1)]) for i, (_, r) in enumerate(group)]
+    return guarded, thresholds, unguarded
 
 
 def _guard_table(spark, guarded, key_index: dict, shape_index: dict):
-    rows = []
-    for r, (key, values) in guarded:
+    """Guard rows and about how many bytes they take."""
+    rows, size = [], 0
+    for r, key, values in guarded:
         strs: list = []
         nums: list = []
-        shape = shape_of(beyond_guard(r.tree), strs, nums)
+        shape = shape_of(beyond_guard(r.tree) if key[0] == "=" else r.tree, strs, nums)
         sid = shape_index.setdefault(shape, len(shape_index))
-        for v in sorted(values):
+        size += len(values) * (100 + len(r.rule_id) + 8 * len(nums) + sum(map(len, strs))) + sum(map(len, values))
+        for v in values:
             rows.append((key_index[key], v, r.rule_id, int(r.rule_version), r.valid_from, r.valid_to, sid,
                          [str(x) for x in strs], [float(x) for x in nums]))
     schema = (
         "_g_key int, _g_value string, _g_rule_id string, _g_rule_version int, _g_from bigint, _g_to bigint, "
         "_g_shape int, _g_strs array<string>, _g_nums array<double>"
     )
-    return spark.createDataFrame(rows, schema), len(rows)
+    return spark.createDataFrame(rows, schema), size
+
+
+def _passes(rules: list[CompiledRule]) -> list[list[CompiledRule]]:
+    """The rules in runs small enough for one plan."""
+    runs, weight = [[]], 0
+    for r in rules:
+        own = 1 if guard_of(r.tree) or first_comparison(r.tree) else UNGUARDED_WEIGHT
+        if weight + own > RULES_PER_PASS and runs[-1]:
+            runs.append([])
+            weight = 0
+        runs[-1].append(r)
+        weight += own
+    return runs
 
 
 def evaluate_rules(events: DataFrame, rules: list[CompiledRule], keep: list[str] | None = None,
@@ -149,8 +195,12 @@ def evaluate_rules(events: DataFrame, rules: list[CompiledRule], keep: list[str]
     from the joined row, one compiled expression per rule shape.  The other
     rules are compiled into one projection evaluated on every record.  Both
     run in a single pass over the records.
+
+    Rules that start with a comparison are guarded too where there are many of
+    them: their thresholds are sorted, and a record probes the table with the ranks
+    of those its value passes.  Rule sets too large for one plan take several
+    passes over the parsed records, which are written once.
     """
-    spark = events.sparkSession
     keep = list(keep or RECORD_KEY)
     derived = dict(derived or {})
     keys = ({TIMESTAMP_KEY} if derived else set()) | set(extra_keys)
@@ -163,24 +213,48 @@ def evaluate_rules(events: DataFrame, rules: list[CompiledRule], keep: list[str]
     for name, fn in derived.items():
         parsed = parsed.withColumn(name, fn(ev))
     keep = keep + list(derived)
-    guarded, unguarded = _split_rules(rules)
-    guard_keys = sorted({g[0] for _, g in guarded})
+    passes = _passes(rules)
+    if len(passes) == 1:
+        return ev.distinct(_evaluate(parsed, ev, rules, keep, with_errors, with_malformed, with_records))
+    parsed = materialize(parsed, "parsed-records")
+    found = [
+        materialize(_evaluate(parsed, ev, some, keep, with_errors, with_malformed and not i, with_records and not i), "rule-matches")
+        for i, some in enumerate(passes)
+    ]
+    return ev.distinct(reduce(DataFrame.unionByName, found))
+
+
+def _evaluate(parsed: DataFrame, ev: EventFields, rules: list[CompiledRule], keep: list[str],
+              with_errors: bool, with_malformed: bool, with_records: bool) -> DataFrame:
+    """One pass of :func:`evaluate_rules` over parsed records; copies of a record give copies of its rows."""
+    spark = parsed.sparkSession
+    guarded, thresholds, unguarded = _split_rules(rules)
+    guard_keys = sorted({key for _, key, _ in guarded})
     key_index = {k: i for i, k in enumerate(guard_keys)}
     is_parsed = ev.text_sql_parsed()
 
     # Probe rows: one per guard key of a parsed record, plus one row that
     # carries the unguarded rules (and marks malformed records).  That row finds
     # no guard; its offset only spreads it over the tasks of a shuffle join.
-    probes = [f"named_struct('k', {i}, 'v', {ev.text_sql(k)})" for k, i in key_index.items()]
+    probes = [f"named_struct('k', {i}, 'v', {ev.text_sql(k)})" for (kind, k), i in key_index.items() if kind == "="]
     all_row = f"named_struct('k', {_ALL}, 'v', CAST(`record_offset` AS STRING))"
-    probe_arr = f"IF({is_parsed}, array({', '.join(probes + [all_row])}), array({all_row}))"
+    every_probe = f"array({', '.join(probes + [all_row])})"
+    if thresholds:
+        # A text that is no number is an error for every rule that compares it.
+        ranks = []
+        for (key, op), ordered in thresholds.items():
+            text, number = ev.text_sql(key), ev.number_sql(key)
+            passed = f"CASE WHEN {text} = '' OR isnan({number}) THEN 0 WHEN {number} IS NULL THEN {len(ordered) if with_errors else 0} ELSE {passed_sql(number, op, ordered)} END"
+            ranks.append(f"transform(slice(sequence(0, {passed}), 2, {len(ordered)}), i -> named_struct('k', {key_index[op, key]}, 'v', CAST(i AS STRING)))")
+        every_probe = f"concat({every_probe}, {', '.join(ranks)})"
+    probe_arr = f"IF({is_parsed}, {every_probe}, array({all_row}))"
     inner = [f"`{c}`" for c in parsed.columns]
     probed = parsed.selectExpr(*inner, f"inline({probe_arr}) AS (_p_key, _p_value)")
 
     if guarded:
         shape_index: dict = {}
-        table, n_rows = _guard_table(spark, guarded, key_index, shape_index)
-        if n_rows <= BROADCAST_GUARD_ROWS:
+        table, size = _guard_table(spark, guarded, key_index, shape_index)
+        if size <= BROADCAST_GUARD_BYTES:
             table = F.broadcast(table)
         in_force = (
             (F.col("_g_from").isNull() | (F.col("_arrival_us") >= F.col("_g_from")))
@@ -234,14 +308,13 @@ def evaluate_rules(events: DataFrame, rules: list[CompiledRule], keep: list[str]
         hit, F.when(from_fan, F.expr(f"element_at({versions}, `_pos` + 1)")).otherwise(F.col("_g_rule_version"))
     )
     result = F.when(F.col("_code") == 1, F.lit(True)).when(F.col("_code") == 0, F.lit(False))
-    out = exploded.where(wanted_rows).select(
+    return exploded.where(wanted_rows).select(
         *keep,
         "parsed",
         rule_id.alias("rule_id"),
         rule_version.alias("rule_version"),
         F.when(hit, result).alias("result"),
     )
-    return ev.distinct(out)
 
 
 def event_time_column(ev: EventFields) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulestream.functions.conditions import all_of, any_of, comparison, equal, regex
-from rulestream.operators import audit, events, filters, offsets
+from rulestream.operators import audit, events, filters, offsets, reviews
 from rulestream.operators.matching import (
     build_alerts,
     load_rules,
@@ -344,3 +344,33 @@ def publish_outputs(spark: SparkSession, base: str) -> DataFrame:
     )
     alerts, replies = (read_messages(spark, folder).select(F.lit(topic).alias("topic"), "*") for topic, folder in folders.items())
     return alerts.unionByName(replies)
+
+
+def missed_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts that today's rules would have raised on past events, and that weren't raised then."""
+    t = Tables(spark, base)
+    return reviews.missed_alerts(t.event_log, t.rules_asof())
+
+
+def alert_incidents(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts of the replay matching grouped into incidents per rule and customer, 30 quiet minutes apart."""
+    t = Tables(spark, base)
+    return reviews.alert_incidents(t.event_log, t.rules_asof())
+
+
+def duplicate_rules(spark: SparkSession, base: str) -> DataFrame:
+    """Active rules that match exactly the same events as another."""
+    t = Tables(spark, base)
+    return reviews.duplicate_rules(t.event_log, t.rules_active())
+
+
+def field_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Fields of all events by kind of value, beside the fields that active rules read."""
+    t = Tables(spark, base)
+    return reviews.field_profile(t.event_log, t.rules_active())
+
+
+def start_positions(spark: SparkSession, base: str) -> DataFrame:
+    """Where each consumer group would begin in every partition of both topics."""
+    t = Tables(spark, base)
+    return offsets.start_positions(t.offset_commits, t.event_log, t.control_log)

@@ -47,7 +47,7 @@ def test_guard_table_past_the_broadcast_bound(spark, monkeypatch):
     rules = t.rules_asof()
     events = t.event_log.select("partition_id", "record_offset", "broker_time", "content")
     broadcast = {tuple(r) for r in evaluate_rules(events, rules, with_errors=True).collect()}
-    monkeypatch.setattr(matching, "BROADCAST_GUARD_ROWS", 1)
+    monkeypatch.setattr(matching, "BROADCAST_GUARD_BYTES", 1)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         shuffled_df = evaluate_rules(events, rules, with_errors=True)
