@@ -3,7 +3,8 @@
 Each tree gives every vector a long bit string and keeps the strings sorted.  A
 query descends to the vectors that share its longest prefix in each tree; then
 all trees ascend together, one bit at a time, until enough candidates are
-gathered.  Only these are compared, with the original vectors.
+gathered.  Only these are compared, with the original vectors.  How many are
+enough is found out by comparing some queries with all rows first.
 
 The rows are dealt over shards, each with a forest of its own, and every shard
 is asked for each query's best; the answers are merged.
@@ -21,7 +22,8 @@ from rulestream.session import materialize
 
 TREES = 32
 SHARD_ROWS, BLOCK_QUERIES = 8_192, 4_096
-CANDIDATES = 1.0
+#: Queries by which a forest's recall is measured, and the recall they must reach.
+AUDITED, RECALL = 64, 0.95
 
 
 class PrefixForest:
@@ -45,8 +47,8 @@ class PrefixForest:
         high = [np.searchsorted(s, ((q >> shorter) + 1 << shorter) - 1, side="right") for s, q in zip(self.sorted, strings)]
         return np.array(low), np.array(high)
 
-    def candidates(self, queries: np.ndarray, wanted: float):
-        """For each query the rows found once all trees together hold at least ``wanted`` entries (repeats counted)."""
+    def candidates(self, queries: np.ndarray, wanted: float, least: int):
+        """For each query the rows found once all trees together hold ``wanted`` entries and ``least`` different rows, if there are as many."""
         queries = np.column_stack([queries, np.zeros(len(queries))])
         strings = [codes(queries, t, self.bits) for t in range(len(self.order))]
         shorter = np.zeros(len(queries), np.int64)
@@ -57,13 +59,30 @@ class PrefixForest:
                 break
             shorter[short] += 1
         for q in range(len(queries)):
-            found = np.zeros(len(self.x), bool)
-            for order, a, b in zip(self.order, low[:, q], high[:, q]):
-                found[order[a:b]] = True
+            while True:
+                found = np.zeros(len(self.x), bool)
+                for order, a, b in zip(self.order, low[:, q], high[:, q]):
+                    found[order[a:b]] = True
+                if found.sum() >= min(least, len(self.x)):
+                    break
+                shorter[q] += 1
+                low[:, [q]], high[:, [q]] = self.ranges([s[[q]] for s in strings], shorter[[q]])
             yield np.flatnonzero(found)
 
+    def enough(self, queries: np.ndarray, k: int, recall: float) -> float:
+        """The number of entries to gather so that ``queries`` find that part of their ``k`` best rows."""
+        scores = queries @ self.x.T
+        best = np.argpartition(-scores, k - 1, axis=1)[:, :k] if k < len(self.x) else np.tile(np.arange(len(self.x)), (len(queries), 1))
+        wanted = len(self.x) / 8
+        while wanted < len(self.x) * len(self.order):
+            found = sum(np.isin(b, c).sum() for b, c in zip(best, self.candidates(queries, wanted, 4 * k)))
+            if found >= recall * best.size:
+                break
+            wanted *= 1.25
+        return wanted
+
 
-def _search(k: int, share: float):
+def _search(k: int, recall: float):
     def run(table: pa.Table) -> pa.Table:
         ids, x, asks = table.column("vec_id").to_numpy(), matrix(table.column("embedding")), table.column("asks").to_numpy()
         rows, queries = np.flatnonzero(~asks), np.flatnonzero(asks)
@@ -72,7 +91,8 @@ def _search(k: int, share: float):
             order = rows[np.argsort(ids[rows])]
             forest, row_ids = PrefixForest(x[order]), ids[order]
             parts = []
-            for q, near in zip(queries, forest.candidates(x[queries], max(4 * k, share * len(rows)))):
+            wanted = forest.enough(x[queries[:: -(-len(queries) // AUDITED)]], k, recall)
+            for q, near in zip(queries, forest.candidates(x[queries], wanted, 4 * k)):
                 near = near[row_ids[near] != ids[q]]
                 rough = forest.x[near] @ x[q]
                 if len(near) > k:
@@ -86,12 +106,13 @@ def _search(k: int, share: float):
     return run
 
 
-def nearest(vectors: DataFrame, is_query: str, k: int = 20, share: float = CANDIDATES) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: str, k: int = 20, recall: float = RECALL) -> DataFrame:
     """The ``k`` other vectors with the largest inner product for each row that fits the SQL condition ``is_query``.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; equal
-    scores go by the smaller vec_id.  ``share`` is the number of tree entries to
-    gather, as a part of the rows; more finds more.  Null, zero and non-finite
+    scores go by the smaller vec_id.  ``recall`` is the part of the true neighbours
+    that up to ``AUDITED`` queries must find in each shard before the others are
+    searched in the same way.  A query finds ``k`` rows wherever there are as many.  Null, zero and non-finite
     vectors take no part, vectors are compared with those of equal size only,
     and rows that repeat an id count once.
     """
@@ -105,7 +126,7 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, share: float = CANDI
         "vec_id", "embedding", "size", F.lit(True).alias("asks"), every(shards).alias("shard"), place(blocks).alias("block")
     )
     found = indexed.unionByName(queries).groupBy("size", "shard", "block").applyInArrow(
-        _search(k, share), "query_id long, vec_id long, score double"
+        _search(k, recall), "query_id long, vec_id long, score double"
     )
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)

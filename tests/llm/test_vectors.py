@@ -37,6 +37,21 @@ def test_nearest(vectors):
     assert nearest(df.limit(0), "vec_id % 20 = 0").count() == 0
 
 
+@pytest.mark.parametrize("n, size", [(1, 8), (2, 8), (21, 8), (90, 8), (3000, 384)])
+def test_nearest_in_small_tables_and_many_dimensions(spark, n, size):
+    x = np.random.default_rng(n).standard_normal((n, size))
+    df = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(x)], "vec_id long, embedding array<double>")
+    asked = range(0, n, 20 if n > 90 else 1)
+    got = {}
+    for r in nearest(df, f"vec_id % {asked.step} = 0").collect():
+        got.setdefault(r["query_id"], set()).add(r["vec_id"])
+    assert all(len(got.get(q, ())) == min(20, n - 1) for q in asked)
+    score = x @ x.T
+    np.fill_diagonal(score, -np.inf)
+    found = sum(len(got.get(q, set()) & set(np.argsort(-score[q])[: min(20, n - 1)])) for q in asked)
+    assert found >= 0.9 * min(20, n - 1) * len(asked)
+
+
 def test_linked_vectors(vectors):
     x, df = vectors
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
