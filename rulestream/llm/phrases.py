@@ -191,7 +191,7 @@ def collocations(docs: DataFrame, least: int = 100, most: int = 2000) -> DataFra
     scored = (
         cuts.join(f.select("lang", F.col("phrase").alias("head"), F.col("n").alias("l")), ["lang", "head"])
         .join(f.select("lang", F.col("phrase").alias("tail"), F.col("n").alias("r")), ["lang", "tail"])
-        .join(total, "lang")
+        .join(F.broadcast(total), "lang")  # one row per language
         .withColumn("score", F.expr("(1000 * cast(a as decimal(18,0)) * cast(n as decimal(18,0))) div (cast(l as decimal(18,0)) * cast(r as decimal(18,0)))"))
     )
     weakest = scored.groupBy("lang", "phrase").agg(F.min(F.struct("score", "k", "a", "l", "r", "n")).alias("cut"))
