@@ -25,6 +25,7 @@ from rulestream.llm.words import in_small_batches
 
 DIGITS, UPPER_ALNUM, HEX = "0123456789", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789abcdef"
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
+ACCENTED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
 #: Vowels and consonants by script; a letter of a name is replaced within its group.
 NAME_LETTERS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αειουηω", "βγδζθκλμνξπρστφχψ")
 
@@ -41,8 +42,11 @@ TITLES = ("Mr", "Mrs", "Ms", "Miss", "Herr", "Frau", "Monsieur", "Madame", "Mme"
 #: Capitalised words that may follow a title or a given name at the start of a sentence, and are no names.
 NO_NAMES = set("The This That These Those There Then They She His Her Its Our You And But For When Where While With In On At It He We Is Was El La Los Las Una Der Die Das Und Le Les Et".split())
 
+# Latin letters with marks, Greek and Cyrillic, as a range within a pattern.
+_MORE_LETTERS = "\u00C0-\u024F\u0370-\u04FF"
 _VALUES = re.compile(
-    r"(?P<email>(?<![\w.+-])[A-Za-z0-9][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"
+    rf"(?P<email>(?<![\w.+{_MORE_LETTERS}-])[A-Za-z0-9{_MORE_LETTERS}][\w.+{_MORE_LETTERS}-]*"
+    rf"@[A-Za-z0-9{_MORE_LETTERS}-]+(?:\.[A-Za-z0-9{_MORE_LETTERS}-]+)*\.[A-Za-z{_MORE_LETTERS}]{{2,}})"
     r"|(?P<access_key>(?<!\w)(?:AKIA|ASIA)[0-9A-Z]{16}(?!\w))"
     r"|(?P<token>(?<!\w)[0-9a-f]{32,}(?!\w))"
     r"|(?P<iban>(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w))"
@@ -55,6 +59,8 @@ _VALUES = re.compile(
     re.ASCII,
 )
 _NAMES = re.compile(r"\b(?:(?:%s)\.? )+((?:[^\W\d_]+[ -]?){1,3})" % "|".join(TITLES))
+#: A family name before a comma and a known given name.
+_REVERSED = re.compile(r"\b([^\W\d_]+(?:['’-][^\W\d_]+)?), (%s)\b" % "|".join(n for names in GIVEN_NAMES for n in names))
 #: A known given name and the word after it, past an initial.
 _FULL_NAMES = re.compile(r"\b(%s)(?=[ -](?:[^\W\d_]\. ?)?([^\W\d_]+(?:['’][^\W\d_]+)?))" % "|".join(n for names in GIVEN_NAMES for n in names))
 _MAY_HOLD_VALUE = re.compile(r"[@0-9]")
@@ -134,7 +140,7 @@ def surrogate(key: bytes, kind: str, text: str) -> str:
     if kind == "email":
         user, domain = text.split("@")
         name, top = domain.rsplit(".", 1)
-        return f"{_reshape(key, 'user', user, (DIGITS, LETTERS))}@{_reshape(key, 'domain', name, (DIGITS, LETTERS))}.{top}"
+        return f"{_reshape(key, 'user', user, (DIGITS, LETTERS, ACCENTED, *NAME_LETTERS[2:]))}@{_reshape(key, 'domain', name, (DIGITS, LETTERS))}.{top}"
     if kind == "access_key":
         return text[:4] + _reshape(key, kind, text[4:], (UPPER_ALNUM,))
     if kind == "token":
@@ -176,10 +182,13 @@ def replace_values(text: str, key: bytes) -> tuple[str, int]:
         text = _VALUES.sub(put, text)
     called = set()
     if any(title in text for title in TITLES):
-        called = {w for m in _NAMES.finditer(text) for w in re.findall(r"[^\W\d_]+", m[1]) if w[:1].isupper() and len(w) > 2}
+        called = {w for m in _NAMES.finditer(text) for w in re.findall(r"[^\W\d_]+", m[1]) if w[:1].isupper() and len(w) > 1}
     for given, after in _FULL_NAMES.findall(text):
         if after[:1].isupper() and len(after) > 1 and after not in NO_NAMES:
             called |= {given, after}
+    for family, given in _REVERSED.findall(text):
+        if family[:1].isupper() and len(family) > 1 and family not in NO_NAMES:
+            called |= {family, given}
     called -= NO_NAMES.union(TITLES)
     if called:
         text = re.sub(r"\b(?:%s)\b" % "|".join(sorted(map(re.escape, called), key=len, reverse=True)), put, text)

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulestream.llm import ann, bpe, language, mixing, near_dedup, phrases, pii, quality, repeated_text, toxicity, urls, vector_dedup
 
+log = logging.getLogger(__name__)
+
 #: Sites with a fixed verdict: host, with its subdomains, and start of the path.
 SITES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 #: One document in five is kept from training, by its id.
@@ -20,8 +25,15 @@ def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The secret that fixes the replacements, from ``spark.rulestream.surrogateKey``."""
-    return spark.conf.get("spark.rulestream.surrogateKey", "set spark.rulestream.surrogateKey")
+    """The secret that fixes the replacements, from ``spark.rulestream.surrogateKey``.
+
+    Without it each session draws a secret of its own, so its replacements can't be repeated later.
+    """
+    name = "spark.rulestream.surrogateKey"
+    if not spark.conf.get(name, None):
+        log.warning("%s is unset; this session uses a random secret", name)
+        spark.conf.set(name, secrets.token_hex(32))
+    return spark.conf.get(name)
 
 
 def encode_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
