@@ -59,8 +59,9 @@ _VALUES = re.compile(
     re.ASCII,
 )
 _NAMES = re.compile(r"\b(?:(?:%s)\.? )+((?:[^\W\d_]+[ -]?){1,3})" % "|".join(TITLES))
-#: A family name before a comma and a known given name.
-_REVERSED = re.compile(r"\b([^\W\d_]+(?:['’-][^\W\d_]+)?), (%s)\b" % "|".join(n for names in GIVEN_NAMES for n in names))
+#: A known given name after a comma, and the family name before it.
+_AFTER_COMMA = re.compile(r"(?<=, )(?:%s)\b" % "|".join(n for names in GIVEN_NAMES for n in names))
+_LAST_WORD = re.compile(r"[^\W\d_]+(?:['’-][^\W\d_]+)?$")
 #: A known given name and the word after it, past an initial.
 _FULL_NAMES = re.compile(r"\b(%s)(?=[ -](?:[^\W\d_]\. ?)?([^\W\d_]+(?:['’][^\W\d_]+)?))" % "|".join(n for names in GIVEN_NAMES for n in names))
 _MAY_HOLD_VALUE = re.compile(r"[@0-9]")
@@ -186,9 +187,10 @@ def replace_values(text: str, key: bytes) -> tuple[str, int]:
     for given, after in _FULL_NAMES.findall(text):
         if after[:1].isupper() and len(after) > 1 and after not in NO_NAMES:
             called |= {given, after}
-    for family, given in _REVERSED.findall(text):
-        if family[:1].isupper() and len(family) > 1 and family not in NO_NAMES:
-            called |= {family, given}
+    for given in _AFTER_COMMA.finditer(text):
+        family = _LAST_WORD.search(text[max(given.start() - 60, 0) : given.start() - 2])
+        if family and family[0][:1].isupper() and len(family[0]) > 1 and family[0] not in NO_NAMES:
+            called |= {family[0], given[0]}
     called -= NO_NAMES.union(TITLES)
     if called:
         text = re.sub(r"\b(?:%s)\b" % "|".join(sorted(map(re.escape, called), key=len, reverse=True)), put, text)
