@@ -63,6 +63,8 @@ EARLY_ALERTING_COMMITS_RULE = all_of(
 )
 # Topics the alerting job writes.
 ALERT_TOPIC, REPLY_TOPIC = "output-stream", "control-output-stream"
+# Fields by which a noisy rule is best narrowed.
+NOISE_FIELDS = ("customer", "hostname", "user", "processName", "destinationIp", "action")
 SNAPSHOT_AT = datetime(2026, 4, 13, tzinfo=timezone.utc)
 
 # Reference SQL (DuckDB dialect) for the standing queries that plain SQL can state.
@@ -374,3 +376,19 @@ def start_positions(spark: SparkSession, base: str) -> DataFrame:
     """Where each consumer group would begin in every partition of both topics."""
     t = Tables(spark, base)
     return offsets.start_positions(t.offset_commits, t.event_log, t.control_log)
+
+
+def noise_sources(spark: SparkSession, base: str) -> DataFrame:
+    """The customer, host, user, process, address and action behind most of each rule's alerts."""
+    t = Tables(spark, base)
+    return reviews.noise_sources(t.event_log, t.rules_asof(), NOISE_FIELDS)
+
+
+def new_processes(spark: SparkSession, base: str) -> DataFrame:
+    """Processes that a customer runs for the first time from 2026-04-13T00:00Z on, from the event topic as a stream."""
+    from rulestream.session import fresh_dir
+    from rulestream.streaming.novelty import NewProcesses
+
+    watch = NewProcesses(spark, fresh_dir(spark, "new-processes"), SNAPSHOT_AT)
+    watch.start(stream_topic(spark, Tables(spark, base).path("event_log"), EVENT_LOG_SCHEMA)).awaitTermination()
+    return watch.reported()
