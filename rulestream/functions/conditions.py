@@ -179,6 +179,69 @@ def _nested_sql(tree, fields: FieldResolver) -> str:
     return and_sql(children) if kind == "and" else or_sql(children)
 
 
+def leaves_of(tree) -> list[tuple[str, str]]:
+    """Path and key of every leaf in order; a path names the child taken at each level, such as 1.2.0."""
+    found, todo = [], [("", tree)]
+    while todo:
+        path, node = todo.pop()
+        if node[0] in ("and", "or"):
+            todo += reversed([(f"{path}.{i}" if path else str(i), child) for i, child in enumerate(node[1])])
+        else:
+            found.append((path, node[1]))
+    return found
+
+
+def has_choice(tree) -> bool:
+    """Whether some condition in the tree can be true without all of its leaves."""
+    return tree[0] == "or" or tree[0] == "and" and any(map(has_choice, tree[1]))
+
+
+def reasons_sql(tree, fields: FieldResolver) -> str:
+    """SQL array with the numbers, in order from 0, of the leaves that make a condition true, for records on which it is.
+
+    An AND is true by all its children, an OR by its first true child.  The
+    leaves are walked as evaluation meets them.  Each leaf knows where evaluation
+    goes on from it, and from which leaf on the ones found so far are given up
+    because a child of an OR that they are part of has turned out false.
+    """
+    sizes: dict[int, int] = {}
+
+    def size(node) -> int:
+        if id(node) not in sizes:
+            sizes[id(node)] = sum(map(size, node[1])) if node[0] in ("and", "or") else 1
+        return sizes[id(node)]
+
+    steps: dict[int, tuple] = {}
+    everything, end = size(tree), -1
+
+    def first_of(node, at: int, if_true: tuple, if_false: tuple) -> tuple:
+        """Next leaf, and the first leaf given up on the way, when evaluation comes to a node whose first leaf is ``at``."""
+        if node[0] not in ("and", "or"):
+            steps[at] = (node, if_true, if_false)
+            return at, everything
+        following, at = if_true if node[0] == "and" else if_false, at + size(node)
+        for child in reversed(node[1]):
+            at -= size(child)
+            if node[0] == "and":
+                following = first_of(child, at, following, if_false)
+            else:
+                following = first_of(child, at, if_true, (following[0], min(following[1], at)))
+        return following
+
+    start, _ = first_of(tree, 0, (end, everything), (end, 0))
+    if not steps:
+        return "CAST(array() AS ARRAY<INT>)"
+    listed = ", ".join(
+        f"named_struct('at', {at}, 'holds', {_nested_sql(leaf, fields)} = {TRUE}, 'yes', {yes[0]}, 'keep_yes', {yes[1]}, 'no', {no[0]}, 'keep_no', {no[1]})"
+        for at, (leaf, yes, no) in sorted(steps.items())
+    )
+    taken = "IF(step.holds, concat(now.found, array(step.at)), now.found)"
+    kept = f"filter({taken}, leaf -> leaf < IF(step.holds, step.keep_yes, step.keep_no))"
+    moved = f"named_struct('next', IF(step.holds, step.yes, step.no), 'found', {kept})"
+    begin = f"named_struct('next', {start}, 'found', CAST(array() AS ARRAY<INT>))"
+    return f"aggregate(array({listed}), {begin}, (now, step) -> IF(step.at = now.next, {moved}, now), now -> now.found)"
+
+
 def condition_code(tree, fields: FieldResolver) -> Column:
     """The condition's result as an integer column: 1 true, 0 false, 2 error."""
     return F.expr(condition_sql(tree, fields))

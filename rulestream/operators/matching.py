@@ -63,6 +63,7 @@ class CompiledRule:
     tree: tuple
     valid_from: int | None = None  # arrival time from which it is in force, epoch microseconds
     valid_to: int | None = None  # arrival time from which it is replaced, epoch microseconds
+    condition: str | None = None  # the condition as it was written, which may nest more deeply than the tree
 
 
 def load_rules(versions: DataFrame, as_of: bool = True) -> list[CompiledRule]:
@@ -89,6 +90,7 @@ def load_rules(versions: DataFrame, as_of: bool = True) -> list[CompiledRule]:
                 tree,
                 r["valid_from"] if as_of else None,
                 r["valid_to"] if as_of else None,
+                r["condition"],
             )
         )
     rules.sort(key=lambda r: (r.rule_id, r.rule_version))

@@ -10,6 +10,8 @@ per chunk carries what earlier chunks (or the next chunk) contribute.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,20 +68,38 @@ def prefix_max(df: DataFrame, value: str, order: list[str], keys: list[str] | No
     An input small enough for one range (by Catalyst's size estimate) is
     scanned with a plain window.
     """
-    keys = list(keys or [])
+    return _over_earlier(df, F.max, F.greatest, value, order, list(keys or []), out, num_ranges)
+
+
+def prefix_sum(df: DataFrame, value: str, order: list[str], keys: list[str] | None = None,
+               out: str = "prefix_sum", num_ranges: int | None = None) -> DataFrame:
+    """Adds ``out``: the sum of ``value`` over the strictly earlier rows of the same key, 0 for the first.
+
+    Small inputs are scanned as in :func:`prefix_max`.
+    """
+    zero = F.lit(0)
+
+    def added(before: Column, within: Column) -> Column:
+        return F.coalesce(before, zero) + F.coalesce(within, zero)
+    return _over_earlier(df, F.sum, added, value, order, list(keys or []), out, num_ranges).withColumn(out, F.coalesce(out, zero))
+
+
+def _over_earlier(df: DataFrame, total: Callable, joined: Callable, value: str, order: list[str], keys: list[str],
+                  out: str, num_ranges: int | None) -> DataFrame:
+    """``total`` of the earlier rows; ``joined`` puts that of earlier ranges and that within the range together."""
     df, n = _measured(df, num_ranges)
     if n == 1:
         earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn(out, F.max(value).over(earlier))
+        return df.withColumn(out, total(value).over(earlier))
     ranged = _ranges(df, keys, order, n)
-    chunk_max = ranged.groupBy(*keys, "_chunk").agg(F.max(value).alias("_chunk_max"))
+    of_chunk = ranged.groupBy(*keys, "_chunk").agg(total(value).alias("_of_chunk"))
     earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    before = chunk_max.withColumn("_before", F.max("_chunk_max").over(earlier)).drop("_chunk_max")
+    before = of_chunk.withColumn("_before", total("_of_chunk").over(earlier)).drop("_of_chunk")
     within = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    scanned = ranged.withColumn("_in", F.max(value).over(within))
+    scanned = ranged.withColumn("_in", total(value).over(within))
     return (
         scanned.join(before, [*keys, "_chunk"], "left")
-        .withColumn(out, F.greatest(F.col("_before"), F.col("_in")))
+        .withColumn(out, joined(F.col("_before"), F.col("_in")))
         .drop("_before", "_in", "_chunk")
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulestream.functions.conditions import all_of, any_of, comparison, equal, regex
-from rulestream.operators import audit, events, filters, offsets, reviews
+from rulestream.operators import audit, events, filters, offsets, reasons, reviews
 from rulestream.operators.matching import (
     build_alerts,
     load_rules,
@@ -392,3 +392,24 @@ def new_processes(spark: SparkSession, base: str) -> DataFrame:
     watch = NewProcesses(spark, fresh_dir(spark, "new-processes"), SNAPSHOT_AT)
     watch.start(stream_topic(spark, Tables(spark, base).path("event_log"), EVENT_LOG_SCHEMA)).awaitTermination()
     return watch.reported()
+
+
+def explain_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Why each alert was raised: the conditions that made its rule match, with the record's values."""
+    t = Tables(spark, base)
+    return reasons.explain_alerts(t.event_log, t.rules_asof())
+
+
+def threshold_guide(spark: SparkSession, base: str) -> DataFrame:
+    """How the numbers in each customer's events are spread, for choosing thresholds."""
+    return reviews.threshold_guide(Tables(spark, base).event_log)
+
+
+def guessed_logins(spark: SparkSession, base: str) -> DataFrame:
+    """Logins that follow failed ones at the same customer and destination within a day, from the event topic as a stream."""
+    from rulestream.session import fresh_dir
+    from rulestream.streaming.logins import GuessedLogins
+
+    watch = GuessedLogins(spark, fresh_dir(spark, "guessed-logins"))
+    watch.start(stream_topic(spark, Tables(spark, base).path("event_log"), EVENT_LOG_SCHEMA)).awaitTermination()
+    return watch.reported()

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rulestream.operators.scans import next_value, prefix_max
+from rulestream.operators.scans import next_value, prefix_max, prefix_sum
 
 
 @pytest.fixture(scope="module")
@@ -36,3 +36,12 @@ def test_next_value(spark, rows, ranges):
     got = next_value(rows, "t", order, keys=["key"], out="n", num_ranges=ranges)
     want = rows.withColumn("n", F.lead("t").over(Window.partitionBy("key").orderBy(*order)))
     assert sorted(got.select("seq", "n").collect()) == sorted(want.select("seq", "n").collect())
+
+
+@pytest.mark.parametrize("ranges", [1, 2, 7])
+def test_prefix_sum(spark, rows, ranges):
+    order = ["t", "seq"]
+    got = prefix_sum(rows, "v", order, keys=["key"], out="s", num_ranges=ranges)
+    w = Window.partitionBy("key").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    want = rows.withColumn("s", F.coalesce(F.sum("v").over(w), F.lit(0)))
+    assert sorted(got.select("seq", "s").collect()) == sorted(want.select("seq", "s").collect())
