@@ -171,7 +171,8 @@ def _nested_sql(tree, fields: FieldResolver) -> str:
         value = tree[2].sql() if isinstance(tree[2], Param) else str_sql(tree[2])
         return f"CAST(({fields.text_sql(tree[1])} = {value}) AS INT)"
     if kind == "re":
-        return f"CAST(({fields.text_sql(tree[1])} RLIKE {str_sql(tree[2])}) AS INT)"
+        pattern = tree[2].sql() if isinstance(tree[2], Param) else str_sql(tree[2])
+        return f"CAST(({fields.text_sql(tree[1])} RLIKE {pattern}) AS INT)"
     if kind == "cmp":
         threshold = tree[2].sql() if isinstance(tree[2], Param) else double_sql(tree[2])
         return compare_sql(fields.text_sql(tree[1]), fields.number_sql(tree[1]), threshold, tree[3])
@@ -251,12 +252,13 @@ def is_true(code: Column) -> Column:
     return code == F.lit(TRUE)
 
 
-def shape_of(tree, strs: list, nums: list, str_col: str = "_g_strs", num_col: str = "_g_nums"):
+def shape_of(tree, strs: list, nums: list, str_col: str = "_g_strs", num_col: str = "_g_nums", patterns: bool = False):
     """The tree with equality values and thresholds lifted out into ``strs`` and ``nums``.
 
     Rules that differ only in those constants share one shape, and so one
-    compiled expression.  Regex patterns stay in the shape: a pattern read
-    from a column would be recompiled row after row.
+    compiled expression.  Regex patterns stay in the shape unless ``patterns``
+    is set: a pattern read from a column is recompiled row after row, which
+    pays only for rules that are evaluated on few records.
     """
     kind = tree[0]
     if kind == "eq":
@@ -265,9 +267,12 @@ def shape_of(tree, strs: list, nums: list, str_col: str = "_g_strs", num_col: st
     if kind == "cmp":
         nums.append(tree[2])
         return ("cmp", tree[1], Param(num_col, len(nums) - 1), tree[3])
+    if kind == "re" and patterns:
+        strs.append(tree[2])
+        return ("re", tree[1], Param(str_col, len(strs) - 1))
     if kind == "re":
         return tree
-    return (kind, tuple(shape_of(c, strs, nums, str_col, num_col) for c in tree[1]))
+    return (kind, tuple(shape_of(c, strs, nums, str_col, num_col, patterns) for c in tree[1]))
 
 
 def guard_of(tree):
@@ -305,11 +310,17 @@ def beyond_guard(tree):
     return tree
 
 
-def first_comparison(tree):
-    """(key, operator, threshold) of the comparison that must be true, or an error, for the condition to be so; else None."""
+def first_leaf(tree):
+    """The leaf that must be true, or an error, for the condition to be so; an OR or an empty AND where no single leaf must."""
     while tree[0] == "and" and tree[1]:
         tree = tree[1][0]
-    return (tree[1], tree[3], tree[2]) if tree[0] == "cmp" else None
+    return tree
+
+
+def first_comparison(tree):
+    """(key, operator, threshold) of the comparison that comes first, if one does; else None."""
+    leaf = first_leaf(tree)
+    return (leaf[1], leaf[3], leaf[2]) if leaf[0] == "cmp" else None
 
 
 def passed_sql(number: str, op: str, thresholds: list[float]) -> str:

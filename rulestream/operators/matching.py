@@ -21,6 +21,7 @@ A rule version that is stored but invalid is in force, yet matches nothing.
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from dataclasses import dataclass
 from functools import reduce
 
@@ -31,6 +32,7 @@ from rulestream.functions.conditions import (
     beyond_guard,
     condition_sql,
     first_comparison,
+    first_leaf,
     guard_of,
     numeric_keys,
     passed_sql,
@@ -40,6 +42,7 @@ from rulestream.functions.conditions import (
 )
 from rulestream.functions.fields import EventFields, with_event_fields
 from rulestream.functions.jsontext import InvalidCondition, condition_tree
+from rulestream.functions.patterns import grams_of, grams_sql
 from rulestream.functions.timefmt import event_time_of, utc_text
 from rulestream.operators.events import TIMESTAMP_KEY
 from rulestream.session import materialize
@@ -111,23 +114,28 @@ def _in_force_sql(rule: CompiledRule, arrival_us: str) -> str:
 BROADCAST_GUARD_BYTES = 64 * 1024 * 1024
 # So many rules that start by comparing one field in one way are worth a search among their thresholds.
 LEAST_THRESHOLDS = 20
+# So many rules that start with a pattern for one field are worth a search for the texts their patterns need.
+LEAST_PATTERNS = 20
+_CONTAINS = "contains"  # guard by a piece of text, beside "=" and the comparison operators
 _ALL = -1  # probe row on which the unguarded rules are evaluated
 _RECORD = -1  # code of the fan element that stands for the record itself
 
 
 def _split_rules(rules: list[CompiledRule]):
-    """Rules by what leads to them: a field's value, the rank of their threshold, or nothing.
+    """Rules by what leads to them: a field's value, the rank of their threshold, a piece of text, or nothing.
 
     Returns the guarded rules as (rule, guard key, values), the sorted
     thresholds by (key, operator), and the unguarded rules.
     """
-    guarded, compared, unguarded = [], {}, []
+    guarded, compared, searched, unguarded = [], {}, {}, []
     for r in rules:
         guard, comparison = guard_of(r.tree), first_comparison(r.tree)
         if guard is not None:
             guarded.append((r, ("=", guard[0]), sorted(guard[1])))
         elif comparison is not None:
             compared.setdefault(comparison[:2], []).append((comparison[2], r))
+        elif grams := _needed_grams(r.tree):
+            searched.setdefault(first_leaf(r.tree)[1], []).append((grams, r))
         else:
             unguarded.append(r)
     thresholds = {}
@@ -138,16 +146,29 @@ def _split_rules(rules: list[CompiledRule]):
         group.sort(key=lambda g: g[0], reverse=op.startswith("LESS"))
         thresholds[key, op] = [t for t, _ in group]
         guarded += [(r, (op, key), [str(i + 1)]) for i, (_, r) in enumerate(group)]
+    for key, group in searched.items():
+        if len(group) < LEAST_PATTERNS:
+            unguarded += [r for _, r in group]
+            continue
+        # The piece that the fewest patterns share finds the fewest candidates.
+        shared = Counter(gram for grams, _ in group for gram in set(grams))
+        guarded += [(r, (_CONTAINS, key), [min(grams, key=lambda gram: (shared[gram], gram))]) for grams, r in group]
     return guarded, thresholds, unguarded
 
 
+def _needed_grams(tree) -> list[str]:
+    """Pieces of text that the field of the rule's first condition must contain, if that is a pattern."""
+    leaf = first_leaf(tree)
+    return grams_of(leaf[2]) if leaf[0] == "re" else []
+
+
 def _guard_table(spark, guarded, key_index: dict, shape_index: dict):
     """Guard rows and about how many bytes they take."""
     rows, size = [], 0
     for r, key, values in guarded:
         strs: list = []
         nums: list = []
-        shape = shape_of(beyond_guard(r.tree) if key[0] == "=" else r.tree, strs, nums)
+        shape = shape_of(beyond_guard(r.tree) if key[0] == "=" else r.tree, strs, nums, patterns=key[0] == _CONTAINS)
         sid = shape_index.setdefault(shape, len(shape_index))
         size += len(values) * (100 + len(r.rule_id) + 8 * len(nums) + sum(map(len, strs))) + sum(map(len, values))
         for v in values:
@@ -164,7 +185,7 @@ def _passes(rules: list[CompiledRule]) -> list[list[CompiledRule]]:
     """The rules in runs small enough for one plan."""
     runs, weight = [[]], 0
     for r in rules:
-        own = 1 if guard_of(r.tree) or first_comparison(r.tree) else UNGUARDED_WEIGHT
+        own = 1 if guard_of(r.tree) or first_comparison(r.tree) or _needed_grams(r.tree) else UNGUARDED_WEIGHT
         if weight + own > RULES_PER_PASS and runs[-1]:
             runs.append([])
             weight = 0
@@ -200,7 +221,9 @@ def evaluate_rules(events: DataFrame, rules: list[CompiledRule], keep: list[str]
 
     Rules that start with a comparison are guarded too where there are many of
     them: their thresholds are sorted, and a record probes the table with the ranks
-    of those its value passes.  Rule sets too large for one plan take several
+    of those its value passes.  So are rules that start with a pattern: a record
+    probes the table with the pieces of text that it has and some pattern needs,
+    and only the patterns found are tried.  Rule sets too large for one plan take several
     passes over the parsed records, which are written once.
     """
     keep = list(keep or RECORD_KEY)
@@ -241,6 +264,13 @@ def _evaluate(parsed: DataFrame, ev: EventFields, rules: list[CompiledRule], kee
     probes = [f"named_struct('k', {i}, 'v', {ev.text_sql(k)})" for (kind, k), i in key_index.items() if kind == "="]
     all_row = f"named_struct('k', {_ALL}, 'v', CAST(`record_offset` AS STRING))"
     every_probe = f"array({', '.join(probes + [all_row])})"
+    found = []
+    for (kind, key), i in key_index.items():
+        if kind == _CONTAINS:
+            grams = sorted({values[0] for _, guard, values in guarded if guard == (kind, key)})
+            found.append(f"transform({grams_sql(ev.text_sql(key), grams, str_sql)}, gram -> named_struct('k', {i}, 'v', gram))")
+    if found:
+        every_probe = f"concat({every_probe}, {', '.join(found)})"
     if thresholds:
         # A text that is no number is an error for every rule that compares it.
         ranks = []

@@ -29,10 +29,20 @@ def test_comparisons_add_no_column_each(spark):
     assert got == want
 
 
+def test_patterns_add_no_column_each(spark):
+    """10,000 patterns, of which a record tries only those whose text it has."""
+    rules = [CompiledRule(f"r{i}", 1, all_of(regex("cmd", rf"(?i)\brun-{i:05}\.EXE( |$)"), comparison("size", 1, "GREATER_THAN"))) for i in range(10_000)]
+    events = events_df(spark, ['{"cmd":"do RUN-00042.exe run-09999.exe","size":2}', '{"cmd":"run-00042xexe","size":2}', '{"cmd":"run-00007.exe","size":"x"}', "{}", "[]"])
+    found = evaluate_rules(events, rules, with_errors=True)
+    assert len(found._jdf.queryExecution().optimizedPlan().toString()) < 2_000_000
+    assert sorted((r["record_offset"], r["rule_id"], r["result"]) for r in found.collect()) == [(0, "r42", True), (0, "r9999", True), (2, "r7", None)]
+
+
 @pytest.mark.parametrize("per_pass", [50_000, 7])
 def test_random_rules_by_rank_and_in_passes(spark, monkeypatch, per_pass):
     """The random rules of the model test, with a search for every comparison and few rules in a pass."""
     monkeypatch.setattr(matching, "LEAST_THRESHOLDS", 1)
+    monkeypatch.setattr(matching, "LEAST_PATTERNS", 1)
     monkeypatch.setattr(matching, "RULES_PER_PASS", per_pass)
     monkeypatch.setattr(matching, "UNGUARDED_WEIGHT", 3)
     random.seed(2)
