@@ -34,15 +34,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
             )
 
 
-def in_cells(members: DataFrame, member: str, most: int) -> DataFrame:
-    """Pairs of blocks of about ``most`` rows in which members of one key but different components all meet.
+def in_cells(members: DataFrame, member: str, most: int, weight: str = "1") -> DataFrame:
+    """Pairs of blocks with a ``weight`` of about ``most`` in which members of one key but different components all meet.
 
     ``members`` has the columns ``key``, ``component`` and ``member``.  Each row
     is repeated for every cell it belongs to, with the cell's blocks ``i`` and
     ``j`` and its own ``block``.  The largest component of a key has blocks of
     its own, which never meet each other; keys of one component have no cells.
     """
-    counts = members.groupBy("key", "component").agg(F.count("*").alias("n"))
+    counts = members.groupBy("key", "component").agg(F.expr(f"sum({weight})").alias("n"))
     keys = counts.groupBy("key").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n")).where("n > main.n").select(
         "key", F.col("main.component").alias("main"),
         F.expr(f"cast(ceil((n - main.n) / {most}) as int)").alias("others"), F.expr(f"cast(ceil(main.n / {most}) as int)").alias("mains"),

@@ -30,9 +30,11 @@ from rulestream.llm.vectors import matrix
 from rulestream.llm.words import chunks, in_small_batches, list_column, mix, shingle_sets
 from rulestream.session import materialize
 
-LANES = 40
+#: More lanes make longer keys, so fewer documents that aren't near duplicates share one.
+LANES = 64
 MISS = 1e-4
-BLOCK = 1_024
+#: Documents compared with each other in one task; a long document counts as one per ``SHINGLES`` more.
+BLOCK, SHINGLES = 1_024, 1_000
 
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 63, LANES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -62,7 +64,7 @@ def _signatures(owner: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
 
 
 def _index_keys(lanes: np.ndarray, distance: int) -> np.ndarray:
-    """Keys of each signature: one per lane, over the other lanes of its chunk."""
+    """Keys of each signature: one per lane, over the other lanes of its chunk.  Their lowest bits are the lane left out."""
     bounds, keys = _chunk_bounds(distance), []
     for lo, hi in zip(bounds, bounds[1:]):
         for left_out in range(lo, hi):
@@ -70,11 +72,20 @@ def _index_keys(lanes: np.ndarray, distance: int) -> np.ndarray:
             for lane in range(lo, hi):
                 if lane != left_out:
                     key = mix(key ^ (lanes[:, lane] + np.uint64(1)))
-            keys.append(key)
+            keys.append(key // np.uint64(LANES) * np.uint64(LANES) + np.uint64(left_out))
     return np.stack(keys, axis=1).view(np.int64)
 
 
-def _describe(width: int, distance: int):
+def _keys(distance: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                keys = _index_keys(matrix(batch.column("lanes")).view(np.uint16).astype(np.uint64), distance)
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), list_column(keys)], ["doc_id", "keys"])
+    return run
+
+
+def _describe(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in chunks(batch.column("text")):
@@ -88,8 +99,7 @@ def _describe(width: int, distance: int):
                     pa.array(np.bincount(owner, minlength=n)),
                     pa.array(total.view(np.int64)),
                     list_column(lanes.astype(np.uint16).view(np.int16)),
-                    list_column(_index_keys(lanes, distance)),
-                ], ["doc_id", "n_shingles", "set_hash", "lanes", "keys"])
+                ], ["doc_id", "n_shingles", "set_hash", "lanes"])
     return run
 
 
@@ -141,13 +151,13 @@ def _near_rows(table: pa.Table, distance: int) -> list[tuple[int, np.ndarray]]:
 
     Two documents may share many keys; they are compared under the first only.
     """
-    bounds, (i, j, slot) = _chunk_bounds(distance), (table.column(c)[0].as_py() for c in ("i", "j", "slot"))
+    bounds, (i, j, key) = _chunk_bounds(distance), (table.column(c)[0].as_py() for c in ("i", "j", "key"))
     group, block, lanes = table.column("component").to_numpy(), table.column("block").to_numpy(), matrix(table.column("lanes"))
     others, wanted = np.flatnonzero(block == j), []
     for row in np.flatnonzero(block == i):
         here = others[others > row] if i == j else others
         near = here[(group[here] != group[row]) & ((lanes[here] != lanes[row]).sum(axis=1) <= distance)]
-        near = near[_first_slot(lanes[row], lanes[near], bounds) == slot] if len(near) else near
+        near = near[_first_slot(lanes[row], lanes[near], bounds) == key % LANES] if len(near) else near
         if len(near):
             wanted.append((row, near))
     return wanted
@@ -185,21 +195,21 @@ def _compare_cell(width: int, share: int, distance: int):
     return run
 
 
-def _across(placed: DataFrame, classes: DataFrame, texts: DataFrame, width: int, share: int, distance: int) -> DataFrame:
+def _across(placed: DataFrame, texts: DataFrame, width: int, share: int, distance: int) -> DataFrame:
     """Links between documents of one key that are still in different groups."""
-    cells = in_cells(placed, "doc_id", BLOCK).join(classes.select("doc_id", "lanes"), "doc_id")
+    cells = in_cells(placed, "doc_id", BLOCK, f"1 + n_shingles div {SHINGLES}").drop("n_shingles")
     near = materialize(cells.groupBy("key", "i", "j").applyInArrow(_with_near_rows(distance), cells.schema), "near")
     return near.join(texts, "doc_id").groupBy("key", "i", "j").applyInArrow(_compare_cell(width, share, distance), "a long, b long")
 
 
-def _apart(index: DataFrame, links: DataFrame) -> DataFrame:
-    """The members of keys that the links so far leave in several groups: ``key``, ``slot``, ``doc_id``, ``component``."""
+def _apart(index: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame:
+    """The members of keys that the links so far leave in several groups: ``key``, ``component`` and the document's columns."""
     groups = connected_components(links)
     placed = index.join(groups, index.doc_id == groups.id, "left").select(
-        "key", "slot", "doc_id", F.coalesce("component_id", "doc_id").alias("component")
+        "key", "doc_id", F.coalesce("component_id", "doc_id").alias("component")
     )
     several = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    return materialize(placed.join(several, "key", "left_semi"), "apart")
+    return materialize(placed.join(several, "key", "left_semi").join(classes, "doc_id"), "apart")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, share: int = 80) -> DataFrame:
@@ -217,11 +227,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, share: int = 80) -> DataFra
     distance = signature_distance(share / 100)
     texts = in_small_batches(docs).select("doc_id", "text")
     described = materialize(
-        texts.mapInArrow(
-            _describe(width, distance),
-            "doc_id long, n_shingles long, set_hash long, lanes array<smallint>, keys array<bigint>",
-        ),
-        "signatures",
+        texts.mapInArrow(_describe(width), "doc_id long, n_shingles long, set_hash long, lanes array<smallint>"), "signatures"
     )
     sets = described.where("n_shingles > 0 and doc_id is not null")
     first = sets.groupBy("set_hash").agg(F.min("doc_id").alias("first_id"))
@@ -229,17 +235,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, share: int = 80) -> DataFra
     same = same.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     classes = materialize(
         sets.join(first, [sets.set_hash == first.set_hash, sets.doc_id == first.first_id], "left_semi")
-        .select("doc_id", "lanes", "keys"), "classes",
+        .select("doc_id", "lanes", "n_shingles"), "classes",
     )
     held = texts.where("text is not null")
 
-    index = classes.select("doc_id", F.posexplode("keys").alias("slot", "key"))
+    keyed = classes.select("doc_id", "lanes").mapInArrow(_keys(distance), "doc_id long, keys array<bigint>")
+    index = keyed.select("doc_id", F.explode("keys").alias("key"))
     shared = index.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")).where("pivot < last")
     index = materialize(index.join(shared.select("key", "pivot"), "key"), "shared-keys")
     stars = index.where("doc_id <> pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct()
     links = materialize(_linked(stars, classes, held, width, share, distance), "links")
 
-    more = materialize(_across(_apart(index, links), classes, held, width, share, distance), "links")
+    more = materialize(_across(_apart(index, classes, links), held, width, share, distance), "links")
     found = connected_components(links.unionByName(more).unionByName(same))
     return (
         described.join(found, described.doc_id == found.id, "left")
