@@ -59,3 +59,25 @@ def test_a_long_history_matches_in_passes(spark):
     rules += [CompiledRule(f"more{i}", 1, equal("action", "none")) for i in range(300_000 - len(rules))]
     got = match_rules(events_df(spark, ['{"action":"a77","size":2}', '{"action":"a100","size":2}', '{"action":"a100000"}']), rules)
     assert sorted((r["record_offset"], r["rule_id"], r["rule_version"]) for r in got.collect()) == [(0, "r77", 9), (1, "r100", 9)]
+
+
+def test_rules_that_start_alike_share_one_test_per_record(spark):
+    """300 rules that start with one of three patterns or comparisons: each of these is tried once, whatever follows it."""
+    starts = [regex("cmd", "^run"), comparison("size", 5, "GREATER_THAN"), regex("cmd", "stop$")]
+    rules = [CompiledRule(f"r{i}", 1, all_of(starts[i % 3], comparison("level", i, "LESS_THAN"))) for i in range(300)]
+    assert sorted(matching._split_rules(rules)[2], key=str) == sorted(starts, key=str)
+    texts = ['{"cmd":"run","size":1,"level":290}', '{"cmd":"stop","size":"x","level":298}', '{"size":9,"level":"x"}', "[]"]
+    got = {(r["record_offset"], r["rule_id"]): r["result"] for r in evaluate_rules(events_df(spark, texts), rules, with_errors=True).collect()}
+    late = {(0, f"r{i}"): True for i in (291, 294, 297)} | {(1, "r299"): True}
+    failed = {(i, f"r{n}"): None for i in (1, 2) for n in range(1, 300, 3)}
+    assert got == late | failed
+
+
+def test_pairs_are_not_shuffled(spark):
+    """Copies of a record are dropped before it is matched, so that only the records are shuffled and not their many pairs."""
+    rules = [CompiledRule(f"r{i}", 1, equal("action", "a")) for i in range(50)]
+    events = events_df(spark, ['{"action":"a"}'] * 3)
+    found = match_rules(events.unionByName(events), rules)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan[: plan.index("ArrowEvalPython")]
+    assert found.count() == 150
