@@ -3,6 +3,7 @@
 import json
 import os
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -10,9 +11,9 @@ from rulestream.plans import queries
 from rulestream.plans.tables import Tables
 from rulestream.sources.topics import CONTROL_LOG_SCHEMA, EVENT_LOG_SCHEMA, append_messages, read_messages, stream_topic
 from rulestream.streaming.batches import BatchTable, GrowingTable
-from rulestream.streaming.jobs import publish_available
+from rulestream.streaming.jobs import publish_available, run_alerting
 from tests.conftest import data_dir
-from tests.helpers import CONTROL_SCHEMA, EVENT_SCHEMA, RULE_STATE_SCHEMA
+from tests.helpers import CONTROL_SCHEMA, EVENT_SCHEMA, RULE_STATE_SCHEMA, control_df, eq, events_df
 from tests.test_streaming import T0, add_rule, event, write
 
 
@@ -77,3 +78,23 @@ def test_a_batch_is_written_once(spark, scratch_dir):
     for x in (1, 2):
         assert table.put(3, spark.createDataFrame([(x,)], "x int")).first()[0] == 1
     assert table.newest() == 3 and table.before(4) == 3 and table.before(9) == 3
+
+
+def test_alerts_of_one_record_do_not_repeat_its_text_on_disk(spark, scratch_dir):
+    """40 rules alert on every record; the job's JSON files stay far smaller than the documents in them."""
+    events = [json.dumps({"action": "a", "note": f"{i} " * 400}) for i in range(20)]
+    rules = [(f"r{i}", 1, json.dumps(eq("action", "a")), T0 - timedelta(days=1)) for i in range(40)]
+    events_df(spark, events).write.parquet(f"{scratch_dir}/events")
+    control_df(spark, ["{}"]).write.parquet(f"{scratch_dir}/control")
+    run_alerting(spark, f"{scratch_dir}/events", f"{scratch_dir}/control", spark.createDataFrame(rules, RULE_STATE_SCHEMA), f"{scratch_dir}/out")
+    folder = f"{scratch_dir}/out/alerts_json"
+    texts = [r["value"] for r in spark.read.text(folder).collect()]
+    assert sorted(json.loads(t)["eventContent"] for t in texts) == sorted(events * 40)
+    assert sum(f.stat().st_size for f in Path(folder).rglob("part-*")) < sum(map(len, texts)) / 10
+
+
+def test_a_message_sent_again_counts_once(spark, scratch_dir):
+    sent = spark.createDataFrame([(f"0/{i}/r", 0, i, "r", 1, f"text {i}") for i in range(5)], "message_id string, partition_id int, record_offset long, rule_id string, rule_version int, text string")
+    for part in (sent, sent.where("record_offset > 2")):
+        append_messages(part, "text", f"{scratch_dir}/topic")
+    assert sorted(r["value"] for r in read_messages(spark, f"{scratch_dir}/topic").collect()) == [f"text {i}" for i in range(5)]
