@@ -81,3 +81,18 @@ def test_pairs_are_not_shuffled(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in plan[: plan.index("ArrowEvalPython")]
     assert found.count() == 150
+
+
+def test_decided_rules_take_no_field_texts_along(spark):
+    """A rule that its value or first condition decides gives pairs without field texts, beside rules that still need them."""
+    hot, large, long = equal("action", "a"), comparison("size", 5, "GREATER_THAN"), regex("cmd", "^x")
+    trees = {"hot": hot, "hot-large": all_of(hot, large), "long": long, "large": large, "large-long": all_of(large, long)}
+    rules = [CompiledRule(name, 1, tree) for name, tree in trees.items()]
+    texts = ['{"action":"a","size":9,"cmd":"xy"}', '{"action":"a","size":"n/a"}', '{"cmd":"x"}', "[]"]
+    found = evaluate_rules(events_df(spark, texts), rules, with_errors=True, with_malformed=True)
+    assert {(r["record_offset"], r["rule_id"], r["result"], r["parsed"]) for r in found.collect()} == (
+        {(0, name, True, True) for name in trees} | {(1, "hot", True, True), (2, "long", True, True), (3, None, None, False)}
+        | {(1, name, None, True) for name in ("hot-large", "large", "large-long")}
+    )
+    kinds = {r.rule_id: key[0] for r, key, _ in matching._split_rules(rules)[0]}
+    assert kinds["hot"] != kinds["hot-large"] and kinds["long"] != kinds["large-long"]
