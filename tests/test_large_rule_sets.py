@@ -6,7 +6,7 @@ import pytest
 
 from rulestream.functions.conditions import all_of, comparison, equal, regex
 from rulestream.operators import matching
-from rulestream.operators.matching import CompiledRule, evaluate_rules, match_rules
+from rulestream.operators.matching import CompiledRule, evaluate_rules, match_rules, quarantine_events
 from tests import model, test_random_rules
 from tests.helpers import events_df
 
@@ -96,3 +96,16 @@ def test_decided_rules_take_no_field_texts_along(spark):
     )
     kinds = {r.rule_id: key[0] for r, key, _ in matching._split_rules(rules)[0]}
     assert kinds["hot"] != kinds["hot-large"] and kinds["long"] != kinds["large-long"]
+
+
+def test_quarantine_tries_only_what_can_fail(spark):
+    """Rules without a comparison never fail, and those that can only fail by their first one share it."""
+    large, late = comparison("size", 5, "GREATER_THAN"), comparison("level", 3, "LESS_THAN")
+    trees = {"text": regex("cmd", "^never"), "large": large, "larger": comparison("size", 50, "GREATER_THAN"), "large-text": all_of(large, regex("cmd", "x")), "both": all_of(large, late)}
+    rules = [CompiledRule(name, 1, tree) for name, tree in trees.items()]
+    texts = ['{"size":"n/a","cmd":"never"}', '{"size":9,"level":"high","cmd":"x"}', '{"size":1,"level":"high"}', "[]"]
+    found = quarantine_events(events_df(spark, texts), rules)
+    assert "^never" not in found._jdf.queryExecution().optimizedPlan().toString()
+    want = {(0, name, "evaluation") for name in ("large", "larger", "large-text", "both")} | {(1, "both", "evaluation"), (3, None, "malformed")}
+    rows = [(r["record_offset"], r["rule_id"], r["reason"]) for r in found.collect()]
+    assert len(rows) == len(want) and set(rows) == want
